@@ -179,17 +179,20 @@ def materialize_state_rollup(spark: SparkSession, counties: DataFrame, store: st
     return spark.table(name)
 
 
-def refresh_state_rollup(spark: SparkSession, counties: DataFrame, new_rows: DataFrame, store: str) -> DataFrame:
+def refresh_state_rollup(spark: SparkSession, counties: DataFrame, new_rows: DataFrame, store: str,
+                         name: str = "state_rollup") -> DataFrame:
     """Bring a stored state rollup up to date after ``new_rows`` arrived.
 
     The days the new rows touch (a list bounded by the calendar) are recomputed from all
     arrivals of those days in ``counties`` -- an append-only source, so a rerun after a
     stop recomputes the same values -- and only those day partitions are rewritten.
     Untouched days keep their stored values; a corrected report replaces the old one
-    because the recomputation picks current reports again.
+    because the recomputation picks current reports again.  The view ``name`` is
+    re-published over the new files.
     """
     touched = new_rows.select("date").distinct()
     days = counties.join(F.broadcast(touched), "date", "left_semi")
     rollup = states_from_counties(days).hint("rebalance", "day").sortWithinPartitions("day", "state")
     tables.overwrite_partitions(rollup, store, ["day"])
-    return read_rollup(spark, store)
+    read_rollup(spark, store).createOrReplaceTempView(name)
+    return spark.table(name)

@@ -28,12 +28,19 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
+# When reading, an unquoted empty field is NULL and a quoted one (``""``) is empty text.
+# The parser hands unquoted empty fields over as the null token, so that token must be
+# one no real field holds.
+READ_NULL_TOKEN = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV by position into ``schema``; a malformed row fails the read."""
     return (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
         .option("mode", "FAILFAST")
+        .option("nullValue", READ_NULL_TOKEN)
         .option("emptyValue", "")
         .option("enforceSchema", "true")
         .csv(path)
