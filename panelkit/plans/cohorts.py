@@ -15,7 +15,7 @@ from panelkit.functions import DateLike, ratio
 from panelkit.operators.cohorts import in_cohort, with_scalar
 from panelkit.operators.current import current_county_reports
 from panelkit.operators.filters import trailing_days
-from panelkit.operators.reshape import recent_crosstab, union_labelled
+from panelkit.operators.reshape import recent_crosstab
 from panelkit.plans.elections import cohort_fips, winner_assignment
 
 
@@ -82,10 +82,15 @@ def cohort_per_capita(counties: DataFrame, elections: DataFrame, population: Dat
 
 def cohort_deaths_crosstab(counties: DataFrame, elections: DataFrame, cohorts: Sequence[tuple[str, str]],
                            as_of: DateLike, year: int = 2016, days: int = 10) -> DataFrame:
-    """Recent daily deaths of labelled cohorts side by side: ``area, c0 .. c<days>``."""
-    parts = [
-        (label, cohort_trend(counties, elections, candidate, as_of, year, days).select("date", "total_deaths"))
-        for label, candidate in cohorts
-    ]
-    stacked = union_labelled(parts, "area")
-    return recent_crosstab(stacked, ["area"], "total_deaths", as_of, days).orderBy(F.col("area").desc())
+    """Recent daily deaths of labelled cohorts side by side: ``area, c0 .. c<days>``.
+
+    All cohorts come from one pass: the recent current reports join a small table of
+    distinct (fips, label) pairs -- a code belongs to each cohort whose candidate won it,
+    once -- and are summed per (label, date) before the reshape.
+    """
+    spark = counties.sparkSession
+    labels = spark.createDataFrame(list(cohorts), "area string, winner string")
+    members = winner_assignment(elections, year).join(F.broadcast(labels), "winner").select("fips", "area").distinct()
+    recent = current_county_reports(counties).filter(trailing_days("date", as_of, days))
+    daily = recent.join(members, "fips").groupBy("area", "date").agg(F.sum("deaths").alias("total_deaths"))
+    return recent_crosstab(daily, ["area"], "total_deaths", as_of, days).orderBy(F.col("area").desc())

@@ -43,16 +43,24 @@ def county_7day_avg(counties: DataFrame) -> DataFrame:
 def top_growth_counties(counties: DataFrame, day: DateLike, k: int = 25) -> DataFrame:
     """The ``k`` counties with the highest smoothed case growth on ``day``.
 
-    Reports after ``day`` cannot matter, so they are cut at the scan; the window then gives
-    each county's report on ``day`` its previous report, however far back.  Ties go to
-    higher cases, then state and county names.
+    Reports after ``day`` cannot matter, so they are cut at the scan.  Each county's
+    previous report is its newest current report before ``day`` however far back, found
+    by an aggregation that combines on the map side (one row per county leaves each map
+    task) rather than a window that sorts every county's history.  Ties go to higher
+    cases, then state and county names.
     """
-    current = current_county_reports(counties.filter(F.col("date") <= as_date(day)))
-    rows = with_previous(current, ["cases"], COUNTY).filter(F.col("date") == as_date(day))
-    rated = rows.filter(F.col("prev_cases").isNotNull()).select(
-        "state", "county", "fips", "cases",
-        F.col("prev_cases").alias("previous_day"),
-        growth_pct_smoothed("cases", "prev_cases").alias("rate_of_change"),
+    d = as_date(day)
+    current = current_county_reports(counties.filter(F.col("date") <= d))
+    today = current.filter(F.col("date") == d)
+    previous = (
+        current.filter(F.col("date") < d)
+        .groupBy(*COUNTY)
+        .agg(F.max(F.struct("date", "cases")).alias("_p"))
+        .select(*COUNTY, F.col("_p.cases").alias("previous_day"))
+    )
+    rated = today.join(previous, COUNTY).filter(F.col("previous_day").isNotNull()).select(
+        "state", "county", "fips", "cases", "previous_day",
+        growth_pct_smoothed("cases", "previous_day").alias("rate_of_change"),
     ).filter(F.col("rate_of_change").isNotNull())
     order = [F.col("rate_of_change").desc(), F.col("cases").desc(), F.col("state").asc(), F.col("county").asc()]
     return top_k(rated, k, order)

@@ -117,6 +117,19 @@ def load_population_table(spark: SparkSession, feed: str, store: str) -> DataFra
     return read_stored(spark, store, schemas.POPULATION)
 
 
+def load_csv_table(spark: SparkSession, csv_path: str, schema, store: str,
+                   partition_by: Sequence[str] = ()) -> DataFrame:
+    """Load a CSV export by position into ``schema`` and replace the table at ``store``.
+
+    Every column of every row is parsed while the staging copy is written, so a file
+    with a malformed row or a value of the wrong type fails the load before anything is
+    swapped in (a narrow read could skip such rows), and the old table survives.
+    """
+    rows = csv_files.read_csv(spark, csv_path, schema)
+    tables.replace_table(spark, rows, store, partition_by)
+    return read_stored(spark, store, schema)
+
+
 def export_elections(spark: SparkSession, elections: DataFrame, path: str) -> DataFrame:
     """Write the cleaned returns as a new CSV folder and return them read back."""
     csv_files.write_csv(typed_elections(elections), path)
