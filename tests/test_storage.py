@@ -126,14 +126,18 @@ def test_csv_load_parses_codes_and_keeps_old_table_on_a_bad_file(spark, scratch)
     good = f"{scratch}/good"
     os.makedirs(good)
     with open(f"{good}/part.csv", "w", encoding="utf-8") as fh:
-        fh.write('fips,county,dollars\n04027,"Yuma, AZ",15\n04028,,""\n')
+        fh.write('fips,county,dollars\n04027,"Yuma, AZ",15\n04028,,\n04030,"",7\n')
     store = f"{scratch}/gdp"
     loaded = plan.load_csv_table(spark, good, schemas.GDP, store).collect()
-    assert [tuple(r) for r in loaded] == [(4027, "Yuma, AZ", 15), (4028, None, None)]
+    assert [tuple(r) for r in loaded] == [(4027, "Yuma, AZ", 15), (4028, None, None), (4030, "", 7)]
     bad = f"{scratch}/bad"
     os.makedirs(bad)
     with open(f"{bad}/part.csv", "w", encoding="utf-8") as fh:
         fh.write("fips,county,dollars\n04029,Mohave,12,extra\n")
     with pytest.raises(Exception):
         plan.load_csv_table(spark, bad, schemas.GDP, store)
+    with open(f"{bad}/part.csv", "w", encoding="utf-8") as fh:
+        fh.write('fips,county,dollars\n04031,Pima,""\n')
+    with pytest.raises(Exception):
+        plan.load_csv_table(spark, bad, schemas.GDP, store)
     assert [tuple(r) for r in spark.read.parquet(store).collect()] == [tuple(r) for r in loaded]
