@@ -25,9 +25,14 @@ def region_reports(counties: DataFrame, state: str, names: Sequence[str]) -> Dat
     return current_county_reports(counties.filter(members(state, names)))
 
 
+def region_daily(counties: DataFrame, state: str, names: Sequence[str]) -> DataFrame:
+    """Daily totals of a region, unsorted, for jobs that combine regions."""
+    return region_reports(counties, state, names).groupBy("date").agg(*_totals())
+
+
 def region_trend(counties: DataFrame, state: str, names: Sequence[str]) -> DataFrame:
     """Daily totals of a region, newest first."""
-    return region_reports(counties, state, names).groupBy("date").agg(*_totals()).orderBy(F.col("date").desc())
+    return region_daily(counties, state, names).orderBy(F.col("date").desc())
 
 
 def region_trend_by_fips(counties: DataFrame, state: str, names: Sequence[str]) -> DataFrame:
@@ -60,7 +65,7 @@ def watchlist_trend(counties: DataFrame, pairs: Sequence[tuple[str, str]]) -> Da
 def region_series(counties: DataFrame, label: str, state: str, names: Sequence[str]) -> DataFrame:
     """A region's daily cases as a labelled dashboard series, oldest first."""
     return (
-        region_trend(counties, state, names)
+        region_daily(counties, state, names)
         .select(F.col("date").alias("time"), F.lit(label).alias("region"), "total_cases")
         .orderBy("time")
     )
