@@ -157,8 +157,8 @@ def merge_county_reports(spark: SparkSession, store: str, batch: DataFrame) -> D
     and the touched date partitions are overwritten.  Merging the same batch again
     changes nothing.
     """
-    touched = batch.select("date").distinct()
-    stored = read_stored(spark, store, schemas.COUNTIES).join(F.broadcast(touched), "date", "left_semi")
+    dates = tables.touched_dates(batch)
+    stored = read_stored(spark, store, schemas.COUNTIES).filter(tables.on_dates("date", dates))
     merged = current_county_reports(stored.unionByName(batch.select(*schemas.COUNTY_REPORT_COLUMNS)))
     merged = _laid_out_by_date(merged, "date", "county").checkpoint(eager=True)
     tables.overwrite_partitions(merged, store, ["date"])
@@ -203,8 +203,7 @@ def refresh_state_rollup(spark: SparkSession, counties: DataFrame, new_rows: Dat
     because the recomputation picks current reports again.  The view ``name`` is
     re-published over the new files.
     """
-    touched = new_rows.select("date").distinct()
-    days = counties.join(F.broadcast(touched), "date", "left_semi")
+    days = counties.filter(tables.on_dates("date", tables.touched_dates(new_rows)))
     rollup = states_from_counties(days).hint("rebalance", "day").sortWithinPartitions("day", "state")
     tables.overwrite_partitions(rollup, store, ["day"])
     read_rollup(spark, store).createOrReplaceTempView(name)

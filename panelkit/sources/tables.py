@@ -10,6 +10,7 @@ table is untouched.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 
@@ -93,6 +94,25 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
+def touched_dates(batch: DataFrame, date_col: str = "date") -> list[dt.date]:
+    """The distinct non-NULL dates of a batch, oldest first.
+
+    Used to prune a date-partitioned table to the partitions a batch rewrites.  A semi-join
+    against the batch's dates would not prune the scan (Spark plans no dynamic pruning for
+    it), so each merge would read the whole table.  A literal list on the partition column
+    prunes partitions when the plan is built, and on an unpartitioned table it turns into
+    a Parquet filter that skips row groups.  The distinct runs on the executors; only the
+    dates come to the driver, at most one per calendar day whatever the batch size.
+    """
+    rows = batch.select(date_col).filter(F.col(date_col).isNotNull()).distinct().collect()
+    return sorted(r[0] for r in rows)
+
+
+def on_dates(date_col: str, dates: Sequence[dt.date]) -> Column:
+    """``date_col`` is one of ``dates`` (FALSE for an empty list)."""
+    return F.col(date_col).isin(list(dates)) if dates else F.lit(False)
+
+
 def bucket_of(col: str, buckets: int) -> Column:
     """Hash bucket in ``[0, buckets)`` of a column."""
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets))

@@ -64,22 +64,25 @@ class CountyStore:
         return spark.read.schema(INCREMENT_SCHEMA).parquet(self.increments).select(*INCREMENT_COLUMNS)
 
 
-def absorb_batch(spark: SparkSession, store: CountyStore, batch: DataFrame) -> DataFrame:
+def absorb_batch(spark: SparkSession, store: CountyStore, batch: DataFrame) -> list[dt.date]:
     """Log the batch and refresh the current table for the dates it touches.
 
-    Returns the touched dates (one row per date, bounded by the calendar).
+    The batch is grouped by date before it is appended, so a batch adds a few files per
+    date rather than one per task and date.  Only the touched date partitions of the log
+    are read back.  Returns the touched dates (at most one per calendar day).
     """
-    batch.select(*schemas.COUNTY_REPORT_COLUMNS).write.mode("append").partitionBy("date").parquet(store.arrivals)
-    touched = batch.select("date").distinct()
-    arrivals = store.read_arrivals(spark).join(F.broadcast(touched), "date", "left_semi")
+    log = batch.select(*schemas.COUNTY_REPORT_COLUMNS).hint("rebalance", "date")
+    log.write.mode("append").partitionBy("date").parquet(store.arrivals)
+    dates = tables.touched_dates(batch)
+    arrivals = store.read_arrivals(spark).filter(tables.on_dates("date", dates))
     current = current_county_reports(arrivals).hint("rebalance", "date").sortWithinPartitions("date", "county")
     tables.overwrite_partitions(current, store.current, ["date"])
-    return touched
+    return dates
 
 
-def refresh_rollup(spark: SparkSession, store: CountyStore, touched: DataFrame) -> None:
+def refresh_rollup(spark: SparkSession, store: CountyStore, dates: list[dt.date]) -> None:
     """Rewrite the rollup days the batch touched from the refreshed current table."""
-    current = store.read_current(spark).join(F.broadcast(touched), "date", "left_semi")
+    current = store.read_current(spark).filter(tables.on_dates("date", dates))
     rollup = current.groupBy("state", F.col("date").alias("day")).agg(
         F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths")
     )
@@ -131,13 +134,11 @@ def start_county_stream(
         try:
             if batch.isEmpty():
                 return
-            touched = absorb_batch(spark, store, batch).persist()
+            dates = absorb_batch(spark, store, batch)
             if "rollup" in outputs:
-                refresh_rollup(spark, store, touched)
-            if "increments" in outputs:
-                first = touched.agg(F.min("date")).first()[0]
-                refresh_increments(spark, store, first)
-            touched.unpersist()
+                refresh_rollup(spark, store, dates)
+            if "increments" in outputs and dates:
+                refresh_increments(spark, store, dates[0])
         finally:
             batch.unpersist()
 

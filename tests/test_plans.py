@@ -45,3 +45,21 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 def test_no_python_evaluation(spark, data_dir, name):
     text = plan_text(job(name)(spark, os.path.join(data_dir, "sf0.001")))
     assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_merge_reads_only_the_touched_date_partitions(spark, scratch):
+    import datetime as dt
+
+    from panelkit.sources import tables
+
+    path = f"{scratch}/by_date"
+    days = [dt.date(2020, 4, d) for d in range(1, 11)]
+    spark.createDataFrame([(d, i) for i, d in enumerate(days)], "date date, v int").write.partitionBy("date").parquet(path)
+    batch = spark.createDataFrame([(days[2], 1), (days[7], 2), (None, 3)], "date date, v int")
+    dates = tables.touched_dates(batch)
+    assert dates == [days[2], days[7]]
+    read = spark.read.parquet(path).filter(tables.on_dates("date", dates))
+    text = plan_text(read)
+    assert "PartitionFilters: [" in text and "2020-04-03" in text and "2020-04-08" in text
+    assert sorted(r.v for r in read.collect()) == [2, 7]
+    assert spark.read.parquet(path).filter(tables.on_dates("date", [])).count() == 0
