@@ -43,7 +43,7 @@ dollars AS (SELECT fips, CAST(sum(dollars) AS BIGINT) AS dollars FROM g GROUP BY
 win AS (SELECT fips, max(winner) AS winner FROM winners GROUP BY fips),
 latest AS (
     SELECT fips, cases, deaths FROM (
-        SELECT *, row_number() OVER (PARTITION BY fips ORDER BY date DESC, cases DESC NULLS LAST, deaths DESC NULLS LAST) AS rn
+        SELECT *, row_number() OVER (PARTITION BY fips ORDER BY date DESC, loaded_at DESC NULLS LAST, cases DESC NULLS LAST, deaths DESC NULLS LAST) AS rn
         FROM cur WHERE date <= {{as_of}} AND fips IS NOT NULL
     ) WHERE rn = 1
 )

@@ -98,7 +98,8 @@ def county_profile(population: DataFrame, gdp: DataFrame, elections: DataFrame,
     """One row per county: population, GDP, election winner and latest case totals.
 
     Each side is first reduced to one row per code (GDP summed, greatest winner name, the
-    newest current report up to ``as_of``), then left-joined to the population table, so
+    newest current report up to ``as_of``; of several on that date, the latest arrival,
+    then larger cases), then left-joined to the population table, so
     every join is one-to-one on ``fips``.
     """
     dollars = typed_gdp(gdp).groupBy("fips").agg(F.sum("dollars").alias("dollars"))
@@ -107,7 +108,7 @@ def county_profile(population: DataFrame, gdp: DataFrame, elections: DataFrame,
         current_county_reports(counties.filter(F.col("date") <= as_date(as_of)))
         .filter(F.col("fips").isNotNull())
         .groupBy("fips")
-        .agg(F.max(F.struct("date", "cases", "deaths")).alias("_r"))
+        .agg(F.max(F.struct("date", "loaded_at", "cases", "deaths")).alias("_r"))
         .select("fips", F.col("_r.cases").alias("cases"), F.col("_r.deaths").alias("deaths"))
     )
     return (
