@@ -129,6 +129,12 @@ def winner_cohort_trends(spark: SparkSession, folder: str, year: int = SAMPLE.ye
     return cohorts.winner_cohort_trends(feeds.counties, feeds.elections, year)
 
 
+def cohort_share_of_cases(spark: SparkSession, folder: str, year: int = SAMPLE.year) -> DataFrame:
+    """Each winner cohort's daily cases as a percentage of national cases."""
+    feeds = Feeds(spark, folder)
+    return cohorts.cohort_share_of_cases(feeds.counties, feeds.elections, year)
+
+
 def cohort_per_capita(spark: SparkSession, folder: str, candidate: str = SAMPLE.candidate,
                       as_of: dt.date = SAMPLE.as_of, year: int = SAMPLE.year) -> DataFrame:
     """A cohort's recent daily totals divided by the cohort's whole population."""

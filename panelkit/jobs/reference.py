@@ -65,6 +65,7 @@ JOB_SQL: dict[str, tuple[str, dict]] = {
     "cohort_trend": ("cohort_trend", {**_COHORT, "as_of": SAMPLE.as_of}),
     "cohort_series": ("cohort_series", _COHORT),
     "winner_cohort_trends": ("winner_cohort_trends", {"year": SAMPLE.year}),
+    "cohort_share_of_cases": ("cohort_share_of_cases", {"year": SAMPLE.year}),
     "cohort_per_capita": ("cohort_per_capita", {**_COHORT, "as_of": SAMPLE.as_of}),
     "cohort_deaths_crosstab": ("cohort_deaths_crosstab", {
         "as_of": SAMPLE.as_of, "year": SAMPLE.year,

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions import DateLike, ratio
+from panelkit.functions import DateLike, percent_of, ratio
 from panelkit.operators.cohorts import in_cohort, with_scalar
 from panelkit.operators.current import current_county_reports
 from panelkit.operators.filters import trailing_days
@@ -57,6 +57,30 @@ def winner_cohort_trends(counties: DataFrame, elections: DataFrame, year: int =
     return joined.groupBy("winner", "date").agg(*_totals()).orderBy("winner", F.col("date").desc())
 
 
+def cohort_share_of_cases(counties: DataFrame, elections: DataFrame, year: int = 2016) -> DataFrame:
+    """Each winner cohort's daily cases as a percentage of the nation's, all cohorts at once.
+
+    The denominator is every current county report of the day, those with no code or no
+    winner included, so the shares of one day need not add up to 100.  Both sums come
+    from the same current reports; the national side is one row per date, bounded by the
+    calendar, and is joined to the (winner, date) sums on the date.
+    """
+    current = current_county_reports(counties)
+    national = current.groupBy("date").agg(F.sum("cases").alias("national_cases"))
+    cohort = (
+        current.filter(F.col("fips").isNotNull())
+        .join(winner_assignment(elections, year), "fips")
+        .groupBy("winner", "date")
+        .agg(F.sum("cases").alias("cohort_cases"))
+    )
+    return (
+        cohort.join(national, "date")
+        .select("winner", "date", "cohort_cases", "national_cases",
+                percent_of("cohort_cases", "national_cases").alias("share"))
+        .orderBy("winner", F.col("date").desc())
+    )
+
+
 def cohort_population_total(population: DataFrame, elections: DataFrame, candidate: str, year: int = 2016) -> DataFrame:
     """One row: 2019 population of the cohort, counties without case rows included."""
     return in_cohort(population, cohort_fips(elections, candidate, year)).agg(
