@@ -236,3 +236,27 @@ def test_latest_rows_order_and_increments_first_null(spark):
     assert got == [("Zuni", "New Mexico"), ("Yuma", "Arizona"), ("Yuma", "Colorado")]
     first = county_new_cases(df).filter(F.col("date") == D(2020, 3, 31)).first()
     assert first.new_cases is None
+
+
+def test_cohort_share_counts_codeless_rows_in_the_denominator(spark):
+    from panelkit.plans.cohorts import cohort_share_of_cases
+
+    raw = election_raw(spark, [
+        (2016, "S", "A", "1", "a", "p", "9", "10"),
+        (2016, "S", "B", "2", "b", "p", "9", "10"),
+    ])
+    t = TS(2020, 4, 2)
+    counties = counties_df(spark, [
+        (D(2020, 4, 1), "A", "S", 1, 30, 0, t),
+        (D(2020, 4, 1), "A", "S", 1, 99, 0, TS(2020, 4, 1)),  # older arrival of the same report
+        (D(2020, 4, 1), "B", "S", 2, 10, 0, t),
+        (D(2020, 4, 1), "Unknown", "S", None, 60, 0, t),
+        (D(2020, 4, 2), "A", "S", 1, 0, 0, t),
+        (D(2020, 4, 2), "B", "S", 2, 0, 0, t),
+    ])
+    got = {(r.winner, r.date): (r.cohort_cases, r.national_cases, r.share)
+           for r in cohort_share_of_cases(counties, raw, 2016).collect()}
+    assert got[("a", D(2020, 4, 1))] == (30, 100, 30.0)
+    assert got[("b", D(2020, 4, 1))] == (10, 100, 10.0)
+    assert got[("a", D(2020, 4, 2))] == (0, 0, None)
+    assert len(got) == 4
