@@ -79,6 +79,17 @@ def test_layout_buckets_sorting_and_pruning(spark, scratch):
     assert "PartitionFilters: [isnotnull(date" in plan_text
 
 
+def test_laid_out_files_hold_at_most_the_bucket_count_per_date(spark, scratch):
+    rows = [(D(2020, 4, 1 + i % 3), f"c{i % 7}", i) for i in range(60)]
+    df = spark.createDataFrame(rows, "date date, county string, v int")
+    path = f"{scratch}/laid"
+    write_laid_out(df, path, "date", "county", buckets=3)
+    back = spark.read.parquet(path).select("date", "county", "v")
+    assert sorted(back.collect()) == sorted(df.collect())
+    for folder in glob.glob(f"{path}/date=*"):
+        assert 1 <= len(glob.glob(f"{folder}/*.parquet")) <= 3
+
+
 def test_csv_export_round_trip_keeps_empty_and_null_apart(spark, scratch):
     # Made-up returns with a quoted comma, an inner quote, a line break, empty text and NULLs.
     raw = spark.createDataFrame([
