@@ -102,7 +102,7 @@ def touched_dates(batch: DataFrame, date_col: str = "date") -> list[dt.date]:
     it), so each merge would read the whole table.  A literal list on the partition column
     prunes partitions when the plan is built, and on an unpartitioned table it turns into
     a Parquet filter that skips row groups.  The distinct runs on the executors; only the
-    dates come to the driver, at most one per calendar day whatever the batch size.
+    dates come to the Spark driver, at most one per calendar day whatever the batch size.
     """
     rows = batch.select(date_col).filter(F.col(date_col).isNotNull()).distinct().collect()
     return sorted(r[0] for r in rows)
