@@ -36,10 +36,11 @@ def labelled_strings(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> Data
 
     Ordinary ones are the documents' plain words, alone and joined in the usual ways (``snake_case``,
     ``kebab-case``, ``camelCase``, paths).  Random ones are digests of the texts in hexadecimal and base 64.
-    The documents are those with the smallest hashes of id and text, so a rerun takes the same ones.
+    About ``documents`` documents are taken, by a hash of id and text, so a rerun takes the same ones.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    sample = docs.select(text.alias("text"), F.xxhash64("doc_id", text).alias("_order")).orderBy("_order", "text").limit(documents)
+    text, share = F.coalesce(F.col("text"), F.lit("")), documents / max(docs.count(), 1)
+    sample = docs.select(text.alias("text"), F.xxhash64("doc_id", text).alias("_order"))
+    sample = sample.filter(F.pmod("_order", F.lit(1 << 30)) < share * (1 << 30))
     words = F.filter(F.split("text", r"[\s.,;:!?]+"), lambda w: w.rlike("^[A-Za-z][a-z]{1,29}$"))
     groups = F.transform(F.sequence(F.lit(1), F.greatest(F.size("w") - 3, F.lit(1)), F.lit(4)), lambda i: F.slice("w", i, 4))
     groups = sample.select(words.alias("w")).select(F.explode(groups).alias("g"))

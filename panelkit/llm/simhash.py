@@ -165,22 +165,36 @@ def connected(links: DataFrame) -> DataFrame:
         before = state
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """``doc_id``, ``fingerprint``, ``component_id``: the smallest document id that a document reaches through near links.
+def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``fingerprint``, ``component_id``, ``root`` and the ``carry`` columns of every document.
 
-    Documents with equal fingerprints are linked, those without words (fingerprint 0) included.  Repeated
+    ``component_id`` is the smallest document id that a document reaches through near links, ``root`` the
+    smallest fingerprint.  Documents with equal fingerprints are linked, those without words (fingerprint 0) included.  Repeated
     rows are kept; a NULL id takes part, but is never a component id unless its whole group has none.
     """
     scratch_root(docs.sparkSession)
-    docs = with_fingerprint(docs.select("doc_id", "text"), shingle).select("doc_id", "fingerprint").checkpoint()
+    docs = with_fingerprint(docs.select("doc_id", "text", *carry), shingle).drop("text").checkpoint()
     prints = docs.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     roots = connected(near_links(prints.select("fingerprint"), distance)).withColumnRenamed("node", "fingerprint")
     prints = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     groups = prints.groupBy("root").agg(F.min("first").alias("component_id"))
-    return docs.join(prints.join(groups, "root").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    prints = prints.join(groups, "root").select("fingerprint", "component_id", "root")
+    return docs.join(prints, "fingerprint").select("doc_id", "fingerprint", "component_id", "root", *carry)
+
+
+def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
+    """``docs`` with only the document of smallest id from each near-duplicate group, and one of its rows if it is repeated.
+
+    Rows are told apart by their place in the input, which must be a stored table.
+    """
+    row = "_row_in_table"
+    docs = docs.withColumn(row, F.monotonically_increasing_id())
+    groups = near_duplicates(docs, shingle, distance, (row,)).groupBy("root")
+    first = groups.agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row)).alias("first"))
+    return docs.join(first.select(f"first.{row}"), row, "left_semi").drop(row)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint and near-duplicate group of every document."""
     groups = near_duplicates(read_table(spark, folder, "documents"))
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
