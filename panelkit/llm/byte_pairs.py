@@ -78,9 +78,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 def _reassemble(texts: pa.Table, answers: pa.Table) -> pa.Table:
     """Put the ids of each document's pre-tokens in their places."""
-    if texts.num_rows != 1:
-        raise ValueError("the documents changed between two reads; store them first")
-    text = texts.to_pylist()[0]
+    text = chunks.the_only(texts)
     answered = {r["bucket"]: r for r in answers.to_pylist()}
     bucket, items, lengths = (chunks.unpack(text[c]) for c in ("buckets", "items", "lengths"))
     size, start, flat, at = np.zeros(len(bucket), np.int64), np.zeros(len(bucket), np.int64), [], 0
@@ -97,7 +95,7 @@ def _reassemble(texts: pa.Table, answers: pa.Table) -> pa.Table:
         sizes = size[own]
         first = np.repeat(start[own] - (np.cumsum(sizes) - sizes), sizes)
         ids.append(flat[first + np.arange(len(first))].tobytes())
-    return pa.table({"doc_id": pa.array(text["doc_ids"], pa.int64()), "ids": pa.array(ids, pa.binary())})
+    return pa.table({"doc_id": pa.array(text["rows"], pa.int64()), "ids": pa.array(ids, pa.binary())})
 
 
 def decode(ids, ranks: dict[bytes, int], spark: SparkSession):

@@ -19,8 +19,9 @@ import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
 
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -57,14 +58,14 @@ class _Numbers(dict):
 @dataclass
 class Chunk:
     key: str
-    doc_ids: list[int | None]
+    rows: list  # the documents' first column
     lengths: np.ndarray  # items of each document
     items: np.ndarray  # their numbers, document by document
     vocabulary: list  # the distinct items, by number
 
 
 def read_chunks(batches: Iterator[pa.RecordBatch], split: Callable[[bytes], list]) -> Iterator[Chunk]:
-    """Chunks of the documents (``doc_id``, UTF-8 ``text``) of a task."""
+    """Chunks of the documents of a task, given as what identifies each one and its UTF-8 text."""
     index = 0
 
     def rows():
@@ -113,17 +114,25 @@ def rows_to_batch(rows: list[tuple], names: list[str], types: list[pa.DataType])
 
 def sequences(docs: DataFrame, split: Callable[[bytes], list], to_bytes: Callable[[list], list[bytes]], buckets: int) -> DataFrame:
     """One row per chunk: its documents as item numbers, and the bucket of each distinct item."""
+    row_type = docs.schema[0].dataType
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for c in read_chunks(batches, split):
             bucket = buckets_of(to_bytes(c.vocabulary), buckets)
-            row = (c.key, c.doc_ids, pack(c.lengths), pack(c.items), pack(bucket))
+            row = (c.key, c.rows, pack(c.lengths), pack(c.items), pack(bucket))
             yield rows_to_batch(
-                [row], ["chunk", "doc_ids", "lengths", "items", "buckets"],
-                [pa.string(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()],
+                [row], ["chunk", "rows", "lengths", "items", "buckets"],
+                [pa.string(), pa.list_(to_arrow_type(row_type)), pa.binary(), pa.binary(), pa.binary()],
             )
 
-    return docs.mapInArrow(read, "chunk string, doc_ids array<long>, lengths binary, items binary, buckets binary")
+    return docs.mapInArrow(read, f"chunk string, rows array<{row_type.simpleString()}>, lengths binary, items binary, buckets binary")
+
+
+def the_only(texts: pa.Table) -> dict:
+    """The sequence row of a chunk."""
+    if texts.num_rows != 1:
+        raise ValueError("the documents changed between two reads; store them first")
+    return texts.to_pylist()[0]
 
 
 def in_item_order(buckets: np.ndarray, answered: dict[int, object]) -> list[tuple[np.ndarray, object]]:
