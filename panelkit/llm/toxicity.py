@@ -7,59 +7,66 @@ explain the toxic ones.  These token labels train the field on a bounded sample
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from panelkit.llm.texts import ALNUM_LOWER, alnum_words, code_points, read_table, word_starts
 
-TRAINING_DOCUMENTS = 2500  # of each label, about; bounds the sample that trains the field
+TRAINING_DOCUMENTS = 1500  # of each label, about; bounds the sample that trains the field
 PIECE = 256  # words of a training sequence; scoring always takes whole texts
 SLOTS = 1 << 18
 STEPS, RATE, PENALTY = 60, 0.5, 0.01
-MIN_PURITY, MIN_EXPLAINED, CLEAN_COST = 0.97, 3, 10
+MIN_PURITY, MIN_EXPLAINED, MIN_COMPANY, CLEAN_COST = 0.97, 3, 4, 10
 TOXIC_WORD = 0.5  # least marginal of a reported word
 TOXIC_DOCUMENT = 0.3
 CACHE_WORDS = 1 << 19
 
 
-def features(word: bytes) -> list[bytes]:
-    """The word as a whole and its beginnings of 4 to 9 bytes."""
-    return [b"=" + word, *(b"^" + word[:k] for k in range(4, 10) if len(word) > k)]
+def features(word: bytes) -> list[int]:
+    """Hashes of the word's beginnings of 4 to 9 bytes and of the whole word; the lowest 3 bits tell how specific each is."""
+    parts = [b"^" + word[:k] if len(word) > k else b"" for k in range(4, 10)]
+    return [xxh3_64_intdigest(part) >> 3 << 3 | i if part else 0 for i, part in enumerate([*parts, b"=" + word], 1)]
 
 
-def slots(word: bytes) -> list[int]:
-    return [zlib.crc32(f) % SLOTS for f in features(word)]
+def toxic_words(texts: list[np.ndarray], toxic: list[bool], feature: np.ndarray) -> np.ndarray:
+    """Which words are toxic, by a small set of features, hardly found in clean documents, of which nearly every toxic one has some.
 
-
-def toxic_features(texts: list[list[bytes]], toxic: list[bool]) -> set[bytes]:
-    """A small set of features, hardly found in clean documents, of which nearly every toxic one has some.
-
-    Taken greedily by how many toxic documents they explain that none before did, so a word that copies
-    of one toxic document share doesn't count once that document is explained.
+    ``feature`` has a row for each word, ``texts`` the words' numbers.  Features are taken greedily by how many toxic documents they explain that
+    none before did, so a word that copies of one toxic document share doesn't count once that document is explained.  Then those join that
+    stand beside ``MIN_COMPANY`` different ones.
     """
-    held = [set().union(*map(features, set(words))) if words else set() for words in texts]
-    clean = Counter(f for fs, t in zip(held, toxic, strict=True) if not t for f in fs)
-    ratio = max(sum(toxic), 1) / max(len(toxic) - sum(toxic), 1)
-    open_ = [fs for fs, t in zip(held, toxic, strict=True) if t]
-    total = Counter(f for fs in open_ for f in fs)
-    pure = {f for f, n in total.items() if n >= MIN_EXPLAINED and n >= MIN_PURITY * (n + ratio * clean[f])}
-    counts, chosen = Counter(f for fs in open_ for f in fs & pure), set()
+    held = [np.unique(feature[np.unique(text)]) for text in texts]
+    bad, good = ([h for h, t in zip(held, toxic, strict=True) if t == kind] for kind in (True, False))
+    if not bad:
+        return np.zeros(len(feature), bool)
+    found, total = np.unique(np.concatenate(bad), return_counts=True)
+    clean = np.zeros(len(found))
+    for h in good:
+        clean[np.searchsorted(found, h[np.isin(h, found, assume_unique=True)])] += 1
+    clean *= len(bad) / max(len(good), 1)
+    pure = (found > 0) & (total >= MIN_EXPLAINED) & (total >= MIN_PURITY * (total + clean))
+    cost = {int(f): CLEAN_COST * c for f, c in zip(found[pure], clean[pure], strict=True)}
+    unexplained = [set(h[np.isin(h, found[pure], assume_unique=True)].tolist()) for h in bad]
+    counts, chosen, company = Counter(f for fs in unexplained for f in fs), [], Counter()
     while counts:
-        best = max(counts, key=lambda f: (counts[f] - CLEAN_COST * ratio * clean[f], len(f), f))
+        best = max(counts, key=lambda f: (counts[f] - cost[f], f & 7, f))
         if counts[best] < MIN_EXPLAINED:
             break
-        chosen.add(best)
-        for fs in [fs for fs in open_ if best in fs]:
-            counts.subtract(fs & pure)
-        open_ = [fs for fs in open_ if best not in fs]
-    return chosen
+        chosen.append(best)
+        explained = [fs for fs in unexplained if best in fs]
+        company.update(set().union(*explained))
+        for fs in explained:
+            counts.subtract(fs)
+        unexplained = [fs for fs in unexplained if best not in fs]
+    chosen += [f for f, n in company.items() if n >= MIN_COMPANY]
+    return np.isin(feature, np.array(chosen, np.uint64)).any(axis=1)
 
 
 class Chains:
@@ -117,21 +124,21 @@ def marginals(score: np.ndarray, lengths: np.ndarray, move: np.ndarray) -> np.nd
     return _joined(*chains.messages(toxic, move))[chains.place]
 
 
-def train(texts: list[list[bytes]], toxic: list[bool]) -> tuple[np.ndarray, np.ndarray]:
+def train(texts: Iterable[list[bytes]], toxic: list[bool]) -> tuple[np.ndarray, np.ndarray]:
     """Weights by feature slot (the last one is the bias), and between states, by gradient ascent on the likelihood."""
-    signs = toxic_features(texts, toxic)
-    vocabulary = {w: i for i, w in enumerate({w for words in texts for w in words})}
-    word_slots = [[*slots(w), SLOTS] for w in vocabulary]
-    owner = np.repeat(np.arange(len(vocabulary)), [len(s) for s in word_slots])
-    slot = np.array([s for own in word_slots for s in own], np.int64)
-    bad = np.array([not signs.isdisjoint(features(w)) for w in vocabulary], bool)
-    pieces = [(words[i : i + PIECE], t) for words, t in zip(texts, toxic, strict=True) for i in range(0, len(words), PIECE)]
+    numbers: dict[bytes, int] = {}
+    texts = [np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int64) for words in texts]
+    feature = np.array([features(w) for w in numbers], np.uint64).reshape(-1, 7)
+    bad, size = toxic_words(texts, toxic, feature), len(numbers)
+    del numbers
+    slot, used = (feature // 8 % SLOTS).astype(np.int64), feature > 0
+    pieces = [(text[i : i + PIECE], t) for text, t in zip(texts, toxic, strict=True) for i in range(0, len(text), PIECE)]
     weights, moves = np.zeros(SLOTS + 1), np.zeros((2, 2))
     weights[SLOTS] = -3.0
     if not pieces:
         return weights.astype(np.float32), np.exp(moves)
-    word = np.array([vocabulary[w] for words, _ in pieces for w in words])
-    lengths = np.array([len(words) for words, _ in pieces])
+    word = np.concatenate([text for text, _ in pieces])
+    lengths = np.array([len(text) for text, _ in pieces])
     label = bad[word] & np.repeat([t for _, t in pieces], lengths)
     chains = Chains(lengths)
     for values in (word, label):
@@ -141,7 +148,7 @@ def train(texts: list[list[bytes]], toxic: list[bool]) -> tuple[np.ndarray, np.n
     seen_moves = np.bincount(2 * label[earlier] + label[later], minlength=4).reshape(2, 2)
     speed, move_speed = np.full(SLOTS + 1, 1e-8), np.full((2, 2), 1e-8)
     for _ in range(STEPS):
-        toxic_alone = _alone(np.bincount(owner, weights[slot], len(vocabulary)))[word]
+        toxic_alone = _alone((weights[slot] * used).sum(axis=1) + weights[SLOTS])[word]
         move = np.exp(moves)
         ahead, back = chains.messages(toxic_alone, move)
         miss = label - _joined(ahead, back)
@@ -149,7 +156,8 @@ def train(texts: list[list[bytes]], toxic: list[bool]) -> tuple[np.ndarray, np.n
         wrong = (1 - toxic_alone[later]) * (1 - back[later])
         joint = np.stack([(1 - a) * wrong * move[0, 0], (1 - a) * right * move[0, 1], a * wrong * move[1, 0], a * right * move[1, 1]])
         expected = (joint / joint.sum(axis=0)).sum(axis=1).reshape(2, 2)
-        slope = np.bincount(slot, np.bincount(word, miss, len(vocabulary))[owner], SLOTS + 1) - PENALTY * weights
+        slope = np.bincount(slot.ravel(), (np.bincount(word, miss, size)[:, None] * used).ravel(), SLOTS + 1) - PENALTY * weights
+        slope[SLOTS] += miss.sum()
         move_slope = seen_moves - expected - PENALTY * moves
         speed += slope**2
         move_speed += move_slope**2
@@ -167,7 +175,7 @@ class Scores(dict):
     def __missing__(self, word: bytes) -> float:
         if len(self) >= CACHE_WORDS:
             self.clear()
-        value = self[word] = float(self.weights[slots(word)].sum() + self.weights[SLOTS])
+        value = self[word] = float(self.weights[[f // 8 % SLOTS for f in features(word) if f]].sum() + self.weights[SLOTS])
         return value
 
 
@@ -223,7 +231,7 @@ def train_on(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUM
     chosen = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
     sample = sorted((bytes(r["text"] or b""), r["toxic"]) for r in rows.select("text", "toxic").distinct().collect())
-    return train([alnum_words(text) for text, _ in sample], [toxic for _, toxic in sample])
+    return train((alnum_words(text) for text, _ in sample), [toxic for _, toxic in sample])
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
