@@ -23,7 +23,7 @@ TRAINING_DOCUMENTS = 1500  # of each label, about; bounds the sample that trains
 PIECE = 256  # words of a training sequence; scoring always takes whole texts
 SLOTS = 1 << 18
 STEPS, RATE, PENALTY = 60, 0.5, 0.01
-MIN_PURITY, MIN_EXPLAINED, MIN_COMPANY, CLEAN_COST = 0.97, 3, 4, 10
+MIN_PURITY, MIN_EXPLAINED, MIN_TOTAL, CLEAN_COST = 0.97, 3, 20, 10
 TOXIC_WORD = 0.5  # least marginal of a reported word
 TOXIC_DOCUMENT = 0.3
 CACHE_WORDS = 1 << 19
@@ -39,8 +39,8 @@ def toxic_words(texts: list[np.ndarray], toxic: list[bool], feature: np.ndarray)
     """Which words are toxic, by a small set of features, hardly found in clean documents, of which nearly every toxic one has some.
 
     ``feature`` has a row for each word, ``texts`` the words' numbers.  Features are taken greedily by how many toxic documents they explain that
-    none before did, so a word that copies of one toxic document share doesn't count once that document is explained.  Then those join that
-    stand beside ``MIN_COMPANY`` different ones.
+    none before did, so a word that copies of one toxic document share doesn't count once that document is explained.  Each of the few documents
+    left then adds its most common one, if ``MIN_TOTAL`` toxic documents have it.
     """
     held = [np.unique(feature[np.unique(text)]) for text in texts]
     bad, good = ([h for h, t in zip(held, toxic, strict=True) if t == kind] for kind in (True, False))
@@ -54,18 +54,17 @@ def toxic_words(texts: list[np.ndarray], toxic: list[bool], feature: np.ndarray)
     pure = (found > 0) & (total >= MIN_EXPLAINED) & (total >= MIN_PURITY * (total + clean))
     cost = {int(f): CLEAN_COST * c for f, c in zip(found[pure], clean[pure], strict=True)}
     unexplained = [set(h[np.isin(h, found[pure], assume_unique=True)].tolist()) for h in bad]
-    counts, chosen, company = Counter(f for fs in unexplained for f in fs), [], Counter()
+    counts, chosen = Counter(f for fs in unexplained for f in fs), []
     while counts:
         best = max(counts, key=lambda f: (counts[f] - cost[f], f & 7, f))
         if counts[best] < MIN_EXPLAINED:
             break
         chosen.append(best)
-        explained = [fs for fs in unexplained if best in fs]
-        company.update(set().union(*explained))
-        for fs in explained:
+        for fs in [fs for fs in unexplained if best in fs]:
             counts.subtract(fs)
         unexplained = [fs for fs in unexplained if best not in fs]
-    chosen += [f for f, n in company.items() if n >= MIN_COMPANY]
+    often = dict(zip(found[pure].tolist(), total[pure].tolist(), strict=True))
+    chosen += [f for fs in unexplained if fs and often[f := max(fs, key=lambda f: (often[f], f & 7, f))] >= MIN_TOTAL]
     return np.isin(feature, np.array(chosen, np.uint64)).any(axis=1)
 
 
