@@ -64,7 +64,7 @@ class Chunk:
     vocabulary: list  # the distinct items, by number
 
 
-def read_chunks(batches: Iterator[pa.RecordBatch], split: Callable[[bytes], list]) -> Iterator[Chunk]:
+def read_chunks(batches: Iterator[pa.RecordBatch], split: Callable[[bytes], list], room: int | None = None) -> Iterator[Chunk]:
     """Chunks of the documents of a task, given as what identifies each one and its UTF-8 text."""
     index = 0
 
@@ -85,7 +85,7 @@ def read_chunks(batches: Iterator[pa.RecordBatch], split: Callable[[bytes], list
         parts.append(np.fromiter(map(numbers.__getitem__, items), np.int32, len(items)))
         ids.append(doc_id)
         size, check = size + len(text), zlib.crc32(text, check)
-        if size >= CHUNK_BYTES:
+        if size >= (room or CHUNK_BYTES):
             yield chunk()
             ids, parts, numbers, size, check, index = [], [], _Numbers(), 0, 0, index + 1
     if ids:
