@@ -5,9 +5,9 @@ smallest hash, so equal windows have equal anchors.  Neighbouring windows with o
 counted by anchor first.  Where different stretches share an anchor, one copy of each is needed: every chunk of documents sends a
 Burrows-Wheeler transform of its own, and the transforms of one bucket of anchors are merged.
 
-The merge refines the interleave of all suffixes by one character a round, following each transform's own
-last-to-first mapping; no suffixes are sorted again.  Neighbours that have not parted after round k share a prefix of k
-bytes, and after ``WINDOW`` rounds the intervals left are the repeated windows.
+The merge refines the interleave of all suffixes by ``STEP`` bytes a round, following each transform's own
+last-to-first mapping; no suffixes are sorted again.  Neighbours that have not parted after round k share a prefix of k * ``STEP``
+bytes, and once that is ``WINDOW`` bytes the intervals left are the repeated windows.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from panelkit.llm.texts import read_table
 
 WINDOW = 200
 GRAM = 32
+STEP = 8  # bytes by which a round of the merge refines the interleave; a power of two that divides WINDOW
 CHUNK_BYTES = 4 << 20
 ALONE, REPEATED, COMPARED, COMPARED_REPEATED = range(4)  # what is known of a stretch after counting
 
@@ -87,16 +88,27 @@ def transform(texts: list[bytes]) -> np.ndarray:
     symbols[ends] = 0
     rank = symbols + len(texts)
     rank[ends] = np.arange(len(texts))
-    n, width = len(rank), 1
+    n, width, span = len(rank), 1, len(texts) + 257
+    while span * span < 1 << 62:  # several bytes fit into one number before anything is sorted
+        rank *= span
+        rank[:-width] += rank[width:] // span
+        width, span = 2 * width, span * span
     while True:
-        key = rank * (n + 300 + len(texts))
-        key[:-width] += rank[width:] + 1
-        order = np.argsort(key, kind="stable")
-        rank = np.empty(n, np.int64)
-        rank[order] = np.concatenate(([0], np.cumsum(np.diff(key[order]) != 0)))
-        width *= 2
-        if rank[order[-1]] == n - 1:
+        order = np.argsort(rank, kind="stable")
+        place = np.concatenate(([0], np.cumsum(np.diff(rank[order]) != 0)))
+        if place[-1] == n - 1:
             return symbols[order - 1]  # the byte before the first text is the last end
+        number = np.empty(n, np.int64)
+        number[order] = place
+        rank = number * (n + 1)
+        rank[:-width] += number[width:] + 1
+        width *= 2
+
+
+def _stable_order(values: np.ndarray) -> np.ndarray:
+    """A stable sort in passes of 16 bits."""
+    order = np.argsort(values.astype(np.uint16), kind="stable")
+    return order[np.argsort((values >> 16).astype(np.uint16)[order], kind="stable")] if len(values) and values.max() >> 16 else order
 
 
 def repeated_windows(shards: list[np.ndarray]) -> list[np.ndarray]:
@@ -107,12 +119,17 @@ def repeated_windows(shards: list[np.ndarray]) -> list[np.ndarray]:
         back[at + np.argsort(shard.astype(np.uint16), kind="stable")] = at + np.arange(len(shard))
         ends.append(at + np.arange(np.count_nonzero(shard == 0)))
         at += len(shard)
+    # Number the STEP bytes before each suffix, 0 if its text starts within them, and where they start.
+    before, leap, size = symbols.astype(np.int64), back, 1
+    while size < STEP:
+        both = np.where((before > 0) & (before[leap] > 0), before[leap] * (len(symbols) + 257) + before, 0)
+        before, leap, size = np.unique(np.append(both, 0), return_inverse=True)[1][:-1], leap[leap], 2 * size
     order, block = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
-    for _ in range(WINDOW):
-        symbol = symbols[order]
+    for _ in range(WINDOW // STEP):
+        symbol = before[order]
         inside = np.flatnonzero(symbol)
-        inside = inside[np.argsort(symbol[inside], kind="stable")]
-        order, block, symbol = back[order[inside]], block[inside], symbol[inside]
+        inside = inside[_stable_order(symbol[inside])]
+        order, block, symbol = leap[order[inside]], block[inside], symbol[inside]
         parted = np.concatenate(([True], (symbol[1:] != symbol[:-1]) | (block[1:] != block[:-1]), [True]))[: len(order) + 1]
         shared = ~(parted[:-1] & parted[1:]) if len(order) else np.zeros(0, bool)  # a suffix alone in its interval stays alone
         block = np.cumsum(parted[:-1])[shared] if len(order) else block
@@ -127,10 +144,12 @@ def repeated_windows(shards: list[np.ndarray]) -> list[np.ndarray]:
         here, owner = back[here[go]], owner[go]
     owner, hit = (np.concatenate(x) for x in zip(*steps, strict=True))
     distance = np.repeat(np.arange(len(steps)), [len(o) for o, _ in steps])
-    order = np.lexsort((-distance, owner))
-    order = order[distance[order] >= WINDOW]
-    owner, hit = owner[order], hit[order]
-    return np.split(hit, np.searchsorted(owner, np.cumsum([len(e) for e in ends])[:-1]))
+    size = np.bincount(owner, minlength=len(text_end)) - 1
+    windows = np.maximum(size - WINDOW + 1, 0)
+    far = distance >= WINDOW
+    result = np.zeros(windows.sum(), bool)
+    result[(np.cumsum(windows) - windows + size)[owner[far]] - distance[far]] = hit[far]
+    return np.split(result, np.cumsum([windows[e].sum() for e in np.split(np.arange(len(windows)), np.cumsum([len(e) for e in ends])[:-1])])[:-1])
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list, np.ndarray, bytes]]:
