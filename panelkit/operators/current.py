@@ -46,6 +46,14 @@ def current_county_reports(counties: DataFrame) -> DataFrame:
                           columns=["date", "county", "state", "fips", "cases", "deaths", "loaded_at"])
 
 
+def current_county_series(counties: DataFrame) -> DataFrame:
+    """Current county reports, dealt by county, so that a window or sum per county needs no other shuffle.
+
+    A series is bounded by the calendar and the copies sent of it, so no county fills a task.
+    """
+    return current_county_reports(counties.repartition("state", "county"))
+
+
 def current_state_reports(states: DataFrame) -> DataFrame:
     """Current state reports: one row per (date, state)."""
     return latest_reports(states, ["date", "state"],

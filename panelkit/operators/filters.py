@@ -7,17 +7,14 @@ the current-report aggregation when they name its grouping keys).
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.dates import DateLike, as_date, days_before
 
-# Watchlists longer than this are matched with a semi-join against a small table of pairs
-# instead of one OR-ed predicate.
-PAIR_PREDICATE_LIMIT = 64
-
-
 def trailing_days(date_col: str, as_of: DateLike, days: int) -> Column:
     """``date >= as_of - days``, with no upper bound."""
     return F.col(date_col) >= days_before(as_of, days)
@@ -46,18 +43,12 @@ def keep_pairs(
 ) -> DataFrame:
     """Keep rows whose (county, state) is one of ``pairs``.
 
-    A short list becomes one OR-ed predicate that reaches the scan; a long one a semi-join
-    against a table of the pairs, whose size the caller's list bounds.
+    The states and the counties named reach the scan as member lists, whatever their number; the exact
+    pairs are told apart by one member list for each state.
     """
-    pairs = list(dict.fromkeys((c, s) for c, s in pairs))
-    if not pairs:
-        return df.limit(0)
-    if len(pairs) <= PAIR_PREDICATE_LIMIT:
-        cond = None
-        for county, state in pairs:
-            term = (F.col(county_col) == F.lit(county)) & (F.col(state_col) == F.lit(state))
-            cond = term if cond is None else cond | term
-        return df.filter(cond)
-    spark = SparkSession.getActiveSession()
-    wanted = spark.createDataFrame(pairs, f"{county_col} string, {state_col} string")
-    return df.join(F.broadcast(wanted), [county_col, state_col], "left_semi")
+    by_state: dict[str, list[str]] = {}
+    for county, state in dict.fromkeys(pairs):
+        by_state.setdefault(state, []).append(county)
+    named = F.col(state_col).isin(list(by_state)) & F.col(county_col).isin(sorted({c for c, _ in pairs}))
+    exact = reduce(or_, (members(state, own, state_col, county_col) for state, own in by_state.items()), F.lit(False))
+    return df.filter(named & exact)

@@ -24,10 +24,10 @@ def _totals() -> list:
 
 
 def cohort_reports(counties: DataFrame, elections: DataFrame, candidate: str, year: int = 2016,
-                   as_of: DateLike | None = None, days: int = 10) -> DataFrame:
-    """Current county reports in the cohort, optionally cut to ``date >= as_of - days``."""
+                   as_of: DateLike = None, days: int | None = 10) -> DataFrame:
+    """Current county reports in the cohort, cut to ``date >= as_of - days`` (None: today) unless ``days`` is None."""
     current = current_county_reports(counties)
-    if as_of is not None:
+    if days is not None:
         current = current.filter(trailing_days("date", as_of, days))
     return in_cohort(current, cohort_fips(elections, candidate, year))
 
@@ -41,7 +41,7 @@ def cohort_trend(counties: DataFrame, elections: DataFrame, candidate: str, as_o
 
 def cohort_series(counties: DataFrame, elections: DataFrame, candidate: str, year: int = 2016) -> DataFrame:
     """A cohort's daily cases over all dates, as a dashboard series."""
-    rows = cohort_reports(counties, elections, candidate, year)
+    rows = cohort_reports(counties, elections, candidate, year, days=None)
     return rows.groupBy(F.col("date").alias("time")).agg(F.sum("cases").alias("cases")).orderBy(F.col("time").desc())
 
 

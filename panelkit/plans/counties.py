@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions import DateLike, as_date, growth_pct_smoothed, time_bucket
-from panelkit.operators.current import current_county_reports, current_state_reports
+from panelkit.operators.current import ARRIVAL_ORDER, current_county_reports, current_county_series, current_state_reports
 from panelkit.operators.reshape import top_k
 from panelkit.operators.series import moving_average, with_increments, with_previous
 
@@ -22,7 +22,7 @@ COUNTY = ["state", "county"]
 def county_increments(counties: DataFrame) -> DataFrame:
     """Current county reports with ``new_cases`` and ``new_deaths`` against the previous report."""
     return with_increments(
-        current_county_reports(counties), {"new_cases": "cases", "new_deaths": "deaths"}, COUNTY
+        current_county_series(counties), {"new_cases": "cases", "new_deaths": "deaths"}, COUNTY
     )
 
 
@@ -50,12 +50,11 @@ def top_growth_counties(counties: DataFrame, day: DateLike, k: int = 25) -> Data
     cases, then state and county names.
     """
     d = as_date(day)
-    current = current_county_reports(counties.filter(F.col("date") <= d))
-    today = current.filter(F.col("date") == d)
+    today = current_county_reports(counties.filter(F.col("date") == d))
     previous = (
-        current.filter(F.col("date") < d)
+        counties.filter(F.col("date") < d)
         .groupBy(*COUNTY)
-        .agg(F.max(F.struct("date", "cases")).alias("_p"))
+        .agg(F.max(F.struct("date", *ARRIVAL_ORDER)).alias("_p"))
         .select(*COUNTY, F.col("_p.cases").alias("previous_day"))
     )
     rated = today.join(previous, COUNTY).filter(F.col("previous_day").isNotNull()).select(
@@ -68,7 +67,7 @@ def top_growth_counties(counties: DataFrame, day: DateLike, k: int = 25) -> Data
 
 def report_revisions(counties: DataFrame) -> DataFrame:
     """County reports whose running total of cases fell below the previous report."""
-    rows = with_previous(current_county_reports(counties), ["cases"], COUNTY)
+    rows = with_previous(current_county_series(counties), ["cases"], COUNTY)
     return rows.filter(F.col("cases") < F.col("prev_cases")).select(
         "date", "state", "county", "fips",
         F.col("prev_cases").alias("previous_cases"), "cases",
@@ -127,7 +126,7 @@ def states_from_counties(counties: DataFrame) -> DataFrame:
 def county_3day_totals(counties: DataFrame) -> DataFrame:
     """Per-county sums of running totals in fixed 3-day buckets (as the original does)."""
     return (
-        current_county_reports(counties)
+        current_county_series(counties)
         .groupBy("state", "county", time_bucket("date", 3).alias("day"))
         .agg(F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"))
         .orderBy(F.col("day").asc(), "state", "county")

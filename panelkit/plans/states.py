@@ -69,15 +69,15 @@ def state_new_deaths(states: DataFrame) -> DataFrame:
     return _daily_change(states, "deaths")
 
 
-def state_growth_rows(states: DataFrame, measure: str, smoothed: bool, as_of: DateLike | None,
-                      days: int = 10) -> DataFrame:
+def state_growth_rows(states: DataFrame, measure: str, smoothed: bool, as_of: DateLike = None,
+                      days: int | None = 10) -> DataFrame:
     """Per-state growth of ``measure`` against the previous report.
 
-    With ``as_of`` the reports are first cut to ``date >= as_of - days``, so the oldest kept
-    report of each state has no previous value; without it all history is used.
+    The reports are first cut to ``date >= as_of - days`` (``as_of`` None: today), so the oldest kept
+    report of each state has no previous value; with ``days`` None all history is used.
     """
     current = current_state_reports(states)
-    if as_of is not None:
+    if days is not None:
         current = current.filter(trailing_days("date", as_of, days))
     rows = with_previous(current, [measure], ["state"])
     formula = growth_pct_smoothed if smoothed else growth_pct
@@ -98,7 +98,7 @@ def state_case_growth(states: DataFrame, as_of: DateLike, days: int = 10) -> Dat
 
 def state_case_growth_smoothed(states: DataFrame) -> DataFrame:
     """Growth in cases per state over all dates, with one added to the denominator."""
-    rows = state_growth_rows(states, "cases", smoothed=True, as_of=None)
+    rows = state_growth_rows(states, "cases", smoothed=True, days=None)
     return rows.withColumnRenamed("date", "time").orderBy(
         F.col("time").desc(), F.col("rate_of_change").desc_nulls_first()
     )

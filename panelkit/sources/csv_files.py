@@ -20,6 +20,8 @@ CSV_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
     "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

@@ -76,7 +76,13 @@ def replace_table(
     if path_exists(spark, path):
         kept = f"{path.rstrip('/')}.replaced-{run}"
         _rename(spark, path, kept)
-    _rename(spark, staging, path)
+    try:
+        _rename(spark, staging, path)
+    except Exception:
+        if kept:
+            _rename(spark, kept, path)
+        _remove_own(spark, staging)
+        raise
     return kept
 
 
