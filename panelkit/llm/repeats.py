@@ -2,8 +2,8 @@
 
 Equal passages must meet without gathering the corpus.  Each window of ``WINDOW`` bytes has an anchor, its ``GRAM`` bytes of
 smallest hash, so equal windows have equal anchors.  Neighbouring windows with one anchor form a stretch.  Stretches are
-counted by anchor first.  Where different stretches share an anchor, one copy of each is needed: every chunk of documents sends a
-Burrows-Wheeler transform of its own, and the transforms of one bucket of anchors are merged.
+counted first.  Where different stretches share an anchor and the bytes on one side of it, one copy of each is needed: every
+chunk of documents sends a Burrows-Wheeler transform of its own, and the transforms of one bucket of anchors are merged.
 
 The merge refines the interleave of all suffixes by ``STEP`` bytes a round, following each transform's own
 last-to-first mapping; no suffixes are sorted again.  Neighbours that have not parted after round k share a prefix of k * ``STEP``
@@ -27,6 +27,7 @@ from panelkit.llm.texts import read_table
 
 WINDOW = 200
 GRAM = 32
+SIDE = (WINDOW - GRAM) // 2  # every window reaches at least so far from its anchor, to one side or the other
 STEP = 8  # bytes by which a round of the merge refines the interleave; a power of two that divides WINDOW
 CHUNK_BYTES = 4 << 20
 ALONE, REPEATED, COMPARED, COMPARED_REPEATED = range(4)  # what is known of a stretch after counting
@@ -41,38 +42,67 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - size)], values[width - size :]) if width > size else values
 
 
+BLOCK = 1 << 15  # windows hashed at a time, so that the numbers stay in the processor's cache
+
+
+def _anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For some of the bytes, where the anchor of each window starts and the hash of each gram."""
+    gram, size, base = data.astype(np.uint64) + np.uint64(1), 1, 0x9E3779B97F4A7C15
+    while size < GRAM:  # hashes of twice as many bytes each time
+        gram = gram[:-size] * np.uint64(base) + gram[size:]
+        size, base = 2 * size, base * base % (1 << 64)
+    gram ^= gram >> np.uint64(29)
+    gram *= np.uint64(0xBF58476D1CE4E5B9)
+    gram ^= gram >> np.uint64(32)
+    low = np.uint64(0xFFFFFFFF)
+    place = _smallest(gram & ~low | np.arange(len(gram), dtype=np.uint64), WINDOW - GRAM + 1) & low
+    return place.astype(np.int64), gram
+
+
 class Stretches:
     """Runs of windows with the same anchor in texts laid end to end; no window crosses two texts."""
 
     def __init__(self, data: bytes, lengths: np.ndarray):
         self.data, none = data, np.zeros(0, np.int64)
-        self.first = self.last = none
+        self.first = self.last = self.place = none
         self.anchor = np.zeros(0, np.uint64)
         if len(data) < WINDOW:
             return
-        gram, size, base = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1), 1, 0x9E3779B97F4A7C15
-        while size < GRAM:  # hashes of twice as many bytes each time
-            gram = gram[:-size] * np.uint64(base) + gram[size:]
-            size, base = 2 * size, base * base % (1 << 64)
-        gram ^= gram >> np.uint64(29)
-        gram *= np.uint64(0xBF58476D1CE4E5B9)
-        gram ^= gram >> np.uint64(32)
-        place = np.arange(len(gram), dtype=np.uint64)
-        place = (_smallest(gram >> np.uint64(32) << np.uint64(32) | place, WINDOW - GRAM + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
         ends = np.cumsum(lengths)
         whole = np.zeros(len(data) + 1, np.int32)  # windows that lie in one text
         long = lengths >= WINDOW
         np.add.at(whole, (ends - lengths)[long], 1)
         np.add.at(whole, ends[long] - WINDOW + 1, -1)
-        at = np.flatnonzero(np.cumsum(whole)[: len(place)])
-        new = np.concatenate(([True], (place[at[1:]] != place[at[:-1]]) | (at[1:] != at[:-1] + 1)))[: len(at)]
-        starts = np.flatnonzero(new)
-        self.first, self.last = at[starts], at[np.append(starts[1:], len(at))[: len(starts)] - 1]
-        self.anchor = gram[place[self.first]]
+        whole, bytes_ = np.cumsum(whole) > 0, np.frombuffer(data, np.uint8)
+        found, before = [], -1
+        for start in range(0, len(data) - WINDOW + 1, BLOCK):
+            place, gram = _anchors(bytes_[start : start + BLOCK + WINDOW - 1])
+            # -1 between texts; a stretch starts where the anchor's place changes
+            at = np.where(whole[start : start + len(place)], place + start, -1)
+            new = np.flatnonzero(at != np.concatenate(([before], at[:-1])))
+            found.append((new + start, at[new], gram[place[new]]))
+            before = at[-1]
+        first, place, anchor = (np.concatenate(x) for x in zip(*found, strict=True))
+        last, real = np.append(first[1:], len(data) - WINDOW + 1) - 1, place >= 0
+        self.first, self.last, self.place, self.anchor = first[real], last[real], place[real], anchor[real]
 
     def text(self, i: int) -> bytes:
         return self.data[self.first[i] : self.last[i] + WINDOW]
 
+    def hashes(self) -> np.ndarray:
+        """For each stretch, hashes of its whole text, of the anchor with ``SIDE`` bytes before it, and with as many after it.
+
+        A side that the stretch doesn't reach is 0.
+        """
+        data, found = self.data, np.zeros((len(self.first), 3), np.uint64)
+        for i, (a, p, b) in enumerate(zip(self.first.tolist(), self.place.tolist(), (self.last + WINDOW).tolist(), strict=True)):
+            found[i] = (
+                xxh3_64_intdigest(data[a:b]),
+                xxh3_64_intdigest(data[p - SIDE : p + GRAM]) if p - SIDE >= a else 0,
+                xxh3_64_intdigest(data[p : p + GRAM + SIDE]) if p + GRAM + SIDE <= b else 0,
+            )
+        return found.T
+
     def buckets(self, buckets: int) -> np.ndarray:
         return (self.anchor % np.uint64(buckets)).astype(np.int64)
 
@@ -166,12 +196,15 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+HASHES = ["whole", "before", "after"]
+
+
 def _ask_counts(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     for key, _, lengths, data in _read(batches):
         s = Stretches(data, lengths)
-        whole = np.fromiter((xxh3_64_intdigest(s.text(i)) for i in range(len(s.first))), np.uint64, len(s.first))
-        rows = [(b, key, s.anchor[own].tobytes(), whole[own].tobytes()) for b, own in chunks.by_bucket(s.buckets(buckets))]
-        yield chunks.rows_to_batch(rows, ["bucket", "chunk", "anchor", "whole"], [pa.int32(), pa.string(), pa.binary(), pa.binary()])
+        hashes = s.hashes()
+        rows = [(b, key, *(h[own].tobytes() for h in hashes)) for b, own in chunks.by_bucket(s.buckets(buckets))]
+        yield chunks.rows_to_batch(rows, ["bucket", "chunk", *HASHES], [pa.int32(), pa.string(), pa.binary(), pa.binary(), pa.binary()])
 
 
 def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
@@ -195,19 +228,15 @@ def _answers(kind: str, bucket: int, rows: list[dict], values: list[bytes]) -> p
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What is known of each stretch; of equal ones that must be compared with others, the first is sent."""
     for bucket, rows in _by_bucket(batches):
-        anchor, whole = (np.concatenate([np.frombuffer(r[c], np.uint64) for r in rows]) for c in ("anchor", "whole"))
-        order = np.lexsort((whole, anchor))
-        a, w = anchor[order], whole[order]
-        new_anchor = np.concatenate(([True], a[1:] != a[:-1]))
-        new = new_anchor | np.concatenate(([True], w[1:] != w[:-1]))
-        kind = np.cumsum(new) - 1
-        copies, group = np.bincount(kind), np.cumsum(new_anchor) - 1
-        different = np.bincount(group[new])[group] > 1
-        known = np.where(copies[kind] > 1, REPEATED, ALONE)
-        known[different & new] += COMPARED
-        state = np.empty(len(order), np.uint8)
-        state[order] = known
-        yield _answers("count", bucket, rows, [s.tobytes() for s in np.split(state, np.cumsum([len(r["anchor"]) // 8 for r in rows])[:-1])])
+        whole, *sides = (np.concatenate([np.frombuffer(r[c], np.uint64) for r in rows]) for c in HASHES)
+        _, first, kind, copies = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
+        compare = np.zeros(len(first), bool)
+        for side in sides:  # only different stretches that agree on one side of an anchor can share a window
+            _, group, size = np.unique(side[first], return_inverse=True, return_counts=True)
+            compare |= (size[group] > 1) & (side[first] > 0)
+        state = np.where(copies[kind] > 1, REPEATED, ALONE).astype(np.uint8)
+        state[first[compare]] += COMPARED
+        yield _answers("count", bucket, rows, [s.tobytes() for s in np.split(state, np.cumsum([len(r["whole"]) // 8 for r in rows])[:-1])])
 
 
 def _known(text: dict, answers: list[dict], buckets: int) -> tuple[Stretches, np.ndarray, np.ndarray, np.ndarray]:
@@ -268,7 +297,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     buckets = chunks.bucket_count(docs.sparkSession)
     docs = docs.select("doc_id", F.col("text").cast("binary"))
     texts = docs.mapInArrow(_texts, "chunk string, rows array<long>, lengths binary, data binary").groupBy("chunk")
-    counts = docs.mapInArrow(partial(_ask_counts, buckets=buckets), "bucket int, chunk string, anchor binary, whole binary")
+    counts = docs.mapInArrow(partial(_ask_counts, buckets=buckets), "bucket int, chunk string, whole binary, before binary, after binary")
     counts = counts.repartition(buckets, "bucket").mapInArrow(_count, ANSWER)
     transforms = texts.cogroup(counts.groupBy("chunk")).applyInArrow(partial(_send_transforms, buckets), "bucket int, chunk string, transform binary")
     merged = transforms.repartition(buckets, "bucket").mapInArrow(_merge, ANSWER)
