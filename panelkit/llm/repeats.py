@@ -28,7 +28,7 @@ from panelkit.llm.texts import read_table
 WINDOW = 200
 GRAM = 32
 SIDE = (WINDOW - GRAM) // 2  # every window reaches at least so far from its anchor, to one side or the other
-STEP = 8  # bytes by which a round of the merge refines the interleave; a power of two that divides WINDOW
+STEP = 40  # bytes by which a round of the merge refines the interleave; 5 times a power of two, and divides WINDOW
 CHUNK_BYTES = 4 << 20
 ALONE, REPEATED, COMPARED, COMPARED_REPEATED = range(4)  # what is known of a stretch after counting
 
@@ -141,6 +141,11 @@ def _stable_order(values: np.ndarray) -> np.ndarray:
     return order[np.argsort((values >> 16).astype(np.uint16)[order], kind="stable")] if len(values) and values.max() >> 16 else order
 
 
+def _numbered(values: np.ndarray) -> np.ndarray:
+    """Numbers from 0 for equal values; 0 stays 0."""
+    return np.unique(np.append(values, 0), return_inverse=True)[1][:-1]
+
+
 def repeated_windows(shards: list[np.ndarray]) -> list[np.ndarray]:
     """Merge transforms: for each shard, whether each window of its texts, in order, stands elsewhere in any of them."""
     symbols = np.concatenate(shards).astype(np.uint16)
@@ -150,10 +155,15 @@ def repeated_windows(shards: list[np.ndarray]) -> list[np.ndarray]:
         ends.append(at + np.arange(np.count_nonzero(shard == 0)))
         at += len(shard)
     # Number the STEP bytes before each suffix, 0 if its text starts within them, and where they start.
-    before, leap, size = symbols.astype(np.int64), back, 1
+    before, leap = symbols.astype(np.int64), back
+    for power in range(1, 5):  # five bytes fit into one number
+        more = symbols[leap].astype(np.int64)
+        before, leap = np.where((before > 0) & (more > 0), before + more * 257**power, 0), back[leap]
+    before, size = _numbered(before), 5
     while size < STEP:
-        both = np.where((before > 0) & (before[leap] > 0), before[leap] * (len(symbols) + 257) + before, 0)
-        before, leap, size = np.unique(np.append(both, 0), return_inverse=True)[1][:-1], leap[leap], 2 * size
+        more = before[leap]
+        before = _numbered(np.where((before > 0) & (more > 0), more * (len(symbols) + 1) + before, 0))
+        leap, size = leap[leap], 2 * size
     order, block = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
     for _ in range(WINDOW // STEP):
         symbol = before[order]
