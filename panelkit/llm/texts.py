@@ -20,6 +20,8 @@ ASCII_LOWER = bytes.maketrans(_UPPER, _LOWER)
 _WORD = set((string.digits + string.ascii_lowercase).encode()) | set(range(0x80, 0x100))
 ALNUM_LOWER = bytes(b if b in _WORD else 0x20 for b in ASCII_LOWER)
 
+RESULT_BYTES = 2 << 20  # text after which results are handed back, so that a batch of long texts needn't be held twice
+
 
 def lower_words(data: bytes) -> list[bytes]:
     """White-space separated words with A-Z lower-cased."""
@@ -62,11 +64,22 @@ def per_text(make: Callable[[], Callable[..., tuple]], schema: str) -> Callable[
         from pyspark.sql.pandas.types import to_arrow_type
 
         types, one = [to_arrow_type(f.dataType) for f in fields], make()
+
+        def results(rows: list[tuple]) -> pa.StructArray:
+            return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=fields.names)
+
         for batch in batches:
             text, *more = batch.flatten()
-            rows = [one(t.as_py() or b"", *(m.as_py() for m in rest)) for t, *rest in zip(text, *more, strict=True)]
-            columns = list(zip(*rows, strict=True)) or [()] * len(types)
-            yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=fields.names)
+            rows, size = [], 0
+            for value, *rest in zip(text, *more, strict=True):
+                value = value.as_py() or b""
+                rows.append(one(value, *(m.as_py() for m in rest)))
+                size += len(value)
+                if size >= RESULT_BYTES:
+                    yield results(rows)
+                    rows, size = [], 0
+            if rows:
+                yield results(rows)
 
     def column(text: Column | str, *more: Column) -> Column:
         text = F.col(text) if isinstance(text, str) else text
