@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm import chunks
-from panelkit.llm.texts import per_text, read_table
+from panelkit.llm.texts import per_text, read_table, return_memory
 
 # Splits a text into the pieces that are encoded on their own, as published with the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -78,6 +78,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 def _reassemble(texts: pa.Table, answers: pa.Table) -> pa.Table:
     """Put the ids of each document's pre-tokens in their places."""
+    return_memory()
     text = chunks.the_only(texts)
     answered = {r["bucket"]: r for r in answers.to_pylist()}
     bucket, items, lengths = (chunks.unpack(text[c]) for c in ("buckets", "items", "lengths"))

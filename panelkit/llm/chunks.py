@@ -21,6 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 
+from panelkit.llm.texts import return_memory
+
 CHUNK_BYTES = 4 << 20
 
 
@@ -67,6 +69,7 @@ class Chunk:
 def read_chunks(batches: Iterator[pa.RecordBatch], split: Callable[[bytes], list], room: int | None = None) -> Iterator[Chunk]:
     """Chunks of the documents of a task, given as what identifies each one and its UTF-8 text."""
     index = 0
+    return_memory()
 
     def rows():
         for batch in batches:
@@ -90,6 +93,7 @@ def read_chunks(batches: Iterator[pa.RecordBatch], split: Callable[[bytes], list
             ids, parts, numbers, size, check, index = [], [], _Numbers(), 0, 0, index + 1
     if ids:
         yield chunk()
+    return_memory()
 
 
 def bucket_count(spark: SparkSession) -> int:

@@ -23,6 +23,11 @@ ALNUM_LOWER = bytes(b if b in _WORD else 0x20 for b in ASCII_LOWER)
 RESULT_BYTES = 2 << 20  # text after which results are handed back, so that a batch of long texts needn't be held twice
 
 
+def return_memory() -> None:
+    """Give back what Arrow keeps for later use: Python workers live on, and would hold the peak of every task they ever ran."""
+    pa.default_memory_pool().release_unused()
+
+
 def lower_words(data: bytes) -> list[bytes]:
     """White-space separated words with A-Z lower-cased."""
     return data.translate(ASCII_LOWER).split()
@@ -63,6 +68,7 @@ def per_text(make: Callable[[], Callable[..., tuple]], schema: str) -> Callable[
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         from pyspark.sql.pandas.types import to_arrow_type
 
+        return_memory()
         types, one = [to_arrow_type(f.dataType) for f in fields], make()
 
         def results(rows: list[tuple]) -> pa.StructArray:
@@ -80,6 +86,7 @@ def per_text(make: Callable[[], Callable[..., tuple]], schema: str) -> Callable[
                     rows, size = [], 0
             if rows:
                 yield results(rows)
+        return_memory()
 
     def column(text: Column | str, *more: Column) -> Column:
         text = F.col(text) if isinstance(text, str) else text
