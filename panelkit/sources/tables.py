@@ -134,14 +134,13 @@ def write_laid_out(
 ) -> None:
     """Lay a table out by time and by a hash of the entity, sorted for lookups.
 
-    One folder per ``time_col`` value; within it at most ``buckets`` files, one per hash
-    bucket of ``entity_col``, each sorted by time then entity so Parquet min/max
+    One folder per ``time_col`` value; within it one ``bucket`` folder per hash bucket of
+    ``entity_col``, whose files are sorted by time then entity so Parquet min/max
     statistics let a reader skip row groups.  A filter on one date reads one folder.
+    Adaptive execution splits a heavy bucket into several sorted files.
     """
-    laid = df.repartition(F.col(time_col), bucket_of(entity_col, buckets)).sortWithinPartitions(
-        time_col, entity_col
-    )
-    write_parquet(laid, path, [time_col], mode)
+    laid = df.withColumn("bucket", bucket_of(entity_col, buckets)).hint("rebalance", time_col, "bucket")
+    write_parquet(laid.sortWithinPartitions(time_col, "bucket", entity_col), path, [time_col, "bucket"], mode)
 
 
 def publish_view(spark: SparkSession, name: str, path: str) -> DataFrame:

@@ -70,7 +70,7 @@ def test_layout_buckets_sorting_and_pruning(spark, scratch):
     folders = sorted(glob.glob(f"{path}/date=*"))
     assert len(folders) == 5
     for folder in folders:
-        files = glob.glob(f"{folder}/*.parquet")
+        files = glob.glob(f"{folder}/bucket=*/*.parquet")
         assert 1 <= len(files) <= 2
         for f in files:
             names = pq.read_table(f).column("county").to_pylist()
@@ -87,7 +87,13 @@ def test_laid_out_files_hold_at_most_the_bucket_count_per_date(spark, scratch):
     back = spark.read.parquet(path).select("date", "county", "v")
     assert sorted(back.collect()) == sorted(df.collect())
     for folder in glob.glob(f"{path}/date=*"):
-        assert 1 <= len(glob.glob(f"{folder}/*.parquet")) <= 3
+        assert 1 <= len(glob.glob(f"{folder}/bucket=*/*.parquet")) <= 3
+    held = {}
+    for f in glob.glob(f"{path}/date=*/bucket=*/*.parquet"):
+        for county in pq.ParquetFile(f).read().column("county").to_pylist():
+            held.setdefault(county, set()).add(f.split("bucket=")[1].split("/")[0])
+    assert len(held) == 7 and all(len(b) == 1 for b in held.values())
+    assert len(set().union(*held.values())) > 1
 
 
 def test_csv_export_round_trip_keeps_empty_and_null_apart(spark, scratch):
