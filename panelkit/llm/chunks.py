@@ -4,8 +4,9 @@ Tasks read texts in chunks.  A chunk sends each of its distinct items once, pack
 that bucket, and keeps its texts as a sequence of item numbers.  The answers then meet the sequence again.  So what is
 shuffled grows with the distinct items of a chunk, no item is hot, and no task holds more than some chunks' items.
 
-The texts are read once for the items and once for the sequences.  Both reads must see the same rows in
-the same order, as with a stored table; a chunk's key holds a checksum, so other input fails instead of giving wrong answers.
+Where the texts are read once for the items and once for the sequences, both reads must see the same rows in
+the same order; a chunk's key holds a checksum, so other input fails instead of giving wrong answers.  Sequences stored with their
+vocabulary need no second read.
 """
 
 from __future__ import annotations
@@ -116,20 +117,24 @@ def rows_to_batch(rows: list[tuple], names: list[str], types: list[pa.DataType])
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
 
-def sequences(docs: DataFrame, split: Callable[[bytes], list], to_bytes: Callable[[list], list[bytes]], buckets: int) -> DataFrame:
-    """One row per chunk: its documents as item numbers, and the bucket of each distinct item."""
+def sequences(
+    docs: DataFrame, split: Callable[[bytes], list], to_bytes: Callable[[list], list[bytes]], buckets: int, vocabulary: bool = False
+) -> DataFrame:
+    """One row per chunk: its documents as item numbers, the bucket of each distinct item, and with ``vocabulary`` the items."""
     row_type = docs.schema[0].dataType
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for c in read_chunks(batches, split):
-            bucket = buckets_of(to_bytes(c.vocabulary), buckets)
-            row = (c.key, c.rows, pack(c.lengths), pack(c.items), pack(bucket))
+            words = to_bytes(c.vocabulary)
+            row = (c.key, c.rows, pack(c.lengths), pack(c.items), pack(buckets_of(words, buckets)), pack_words(words) if vocabulary else None)
             yield rows_to_batch(
-                [row], ["chunk", "rows", "lengths", "items", "buckets"],
-                [pa.string(), pa.list_(to_arrow_type(row_type)), pa.binary(), pa.binary(), pa.binary()],
+                [row], ["chunk", "rows", "lengths", "items", "buckets", "vocabulary"],
+                [pa.string(), pa.list_(to_arrow_type(row_type)), *[pa.binary()] * 4],
             )
 
-    return docs.mapInArrow(read, f"chunk string, rows array<{row_type.simpleString()}>, lengths binary, items binary, buckets binary")
+    schema = f"chunk string, rows array<{row_type.simpleString()}>, lengths binary, items binary, buckets binary, vocabulary binary"
+    found = docs.mapInArrow(read, schema)
+    return found if vocabulary else found.drop("vocabulary")
 
 
 def the_only(texts: pa.Table) -> dict:

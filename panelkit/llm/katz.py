@@ -62,14 +62,16 @@ def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[: DISCOUNTED + 2]
 
 
-def _count_words(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A chunk's distinct words with their counts in its training texts, by bucket."""
-    for c in chunks.read_chunks(batches, tokens):
-        train = np.repeat([r["train"] for r in c.rows], c.lengths)
-        n = np.bincount(c.items[train], minlength=len(c.vocabulary))
+    for text in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows)):
+        items, lengths, bucket = (chunks.unpack(text[c]) for c in ("items", "lengths", "buckets"))
+        vocabulary = chunks.unpack_words(text["vocabulary"])
+        train = np.repeat(np.array([r["train"] for r in text["rows"]], bool), lengths)
+        n = np.bincount(items[train], minlength=len(vocabulary))
         rows = [
-            (b, c.key, chunks.pack_words([c.vocabulary[i] for i in own.tolist()]), chunks.pack(n[own]))
-            for b, own in chunks.by_bucket(chunks.buckets_of(c.vocabulary, buckets))
+            (b, text["chunk"], chunks.pack_words([vocabulary[i] for i in own.tolist()]), chunks.pack(n[own]))
+            for b, own in chunks.by_bucket(bucket)
         ]
         yield chunks.rows_to_batch(rows, ["bucket", "chunk", "words", "n"], [pa.int32(), pa.string(), pa.binary(), pa.binary()])
 
@@ -238,14 +240,16 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     buckets = chunks.bucket_count(spark)
     row = F.struct("doc_id", F.coalesce(training, F.lit(False)).alias("train")).alias("row")
     docs = docs.select(row, F.col("text").cast("binary"))
-    words = docs.mapInArrow(partial(_count_words, buckets=buckets), "bucket int, chunk string, words binary, n binary")
+    # Stored once: a second read of the documents may cut them into other chunks.
+    texts = chunks.sequences(docs, tokens, list, buckets, vocabulary=True).checkpoint()
+    words = texts.mapInArrow(_count_words, "bucket int, chunk string, words binary, n binary")
     words = words.repartition(buckets, "bucket").checkpoint()
     found = {r["what"]: r["n"] for r in words.mapInArrow(_word_statistics, "what int, n long").groupBy("what").agg(F.sum("n").alias("n")).collect()}
     *seen, known, total = (found.get(i, 0) for i in range(DISCOUNTED + 4))
     unigrams = Unigrams(np.array(seen), known, total)
     hot = total // (4 * buckets) + 1  # fewer than 4 * buckets histories are that frequent
 
-    texts = chunks.sequences(docs, tokens, list, buckets)
+    texts = texts.drop("vocabulary")
     answers = words.mapInArrow(partial(_answer_words, buckets=buckets), ANSWER)
     pairs = texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         partial(_ask_pairs, buckets, hot), "bucket int, chunk string, steps binary, word binary, word_n binary, n binary"

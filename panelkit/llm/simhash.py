@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from panelkit.llm.texts import lower_words, per_text, read_table
-from panelkit.session import scratch_root
+from panelkit.session import new_scratch_folder, scratch_root
 
 BITS = 64
 SEED = 42
@@ -185,10 +185,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, carry:
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """``docs`` with only the document of smallest id from each near-duplicate group, and one of its rows if it is repeated.
 
-    Rows are told apart by their place in the input, which must be a stored table.
+    Rows are told apart by a number.  They are stored with it once, since a second read may number them otherwise.
     """
-    row = "_row_in_table"
-    docs = docs.withColumn(row, F.monotonically_increasing_id())
+    row, path = "_row_in_table", new_scratch_folder(docs.sparkSession, "numbered-documents")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    docs = docs.sparkSession.read.parquet(path)
     groups = near_duplicates(docs, shingle, distance, (row,)).groupBy("root")
     first = groups.agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row)).alias("first"))
     return docs.join(first.select(f"first.{row}"), row, "left_semi").drop(row)

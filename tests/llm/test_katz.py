@@ -68,6 +68,19 @@ def test_equals_whole_dictionaries_and_sums_to_one(spark, documents, odd_texts,
         assert math.isclose(sum(model.bigram(history, w) for w in [*model.one, b"unknown"]), 1, rel_tol=1e-9)
 
 
+def test_scores_when_files_are_split_otherwise_later(spark, documents, scratch):
+    documents([(i, f"a b c{i}") for i in range(60)]).repartition(6).write.parquet(f"{scratch}/docs")
+    scored = score_documents(spark.read.parquet(f"{scratch}/docs"), F.lit(True))
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    try:
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        assert scored.count() == 60
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
+
+
 def test_no_rows_and_no_training_rows(spark, documents, scratch):
     for name, rows in (("none", []), ("one", [(1, "a b")])):
         documents(rows).write.parquet(f"{scratch}/{name}")

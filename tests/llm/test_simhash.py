@@ -3,7 +3,7 @@ import random
 import numpy as np
 import xxhash
 
-from panelkit.llm.simhash import near_duplicates, trie_links
+from panelkit.llm.simhash import keep_one_of_each_group, near_duplicates, trie_links
 
 
 def brute_print(text, k=3):
@@ -69,3 +69,18 @@ def test_groups_of_documents(documents, odd_texts):
         assert r.fingerprint % (1 << 64) == texts[r.doc_id]
         assert r.component_id == expected.get(r.doc_id)
     assert near_duplicates(documents([])).count() == 0
+
+
+def test_kept_rows_stay_the_same_when_files_are_split_otherwise(spark, documents, scratch):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(40)) for _ in range(60)]
+    documents([(i, texts[i % 60]) for i in range(90)]).repartition(6).write.parquet(f"{scratch}/docs")
+    kept = keep_one_of_each_group(spark.read.parquet(f"{scratch}/docs"))
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    try:
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(60))
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
