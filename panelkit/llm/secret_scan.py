@@ -1,13 +1,14 @@
 """Find credentials: known formats, plus strings that look random to character Markov models.
 
 Two first-order models, one of random strings and one of ordinary identifiers, are trained on
-labelled samples.  A long token that no known format covers is a secret when its log-likelihood ratio,
+labelled samples.  What no known format covers of a long token is a secret when its log-likelihood ratio,
 random against ordinary, is high enough in total and per character.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -86,16 +87,27 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def uncovered(start: int, end: int, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of a range outside the known spans."""
+    for a, _, b in known:
+        if a >= end:
+            break
+        if a > start:
+            yield start, a
+        start = max(start, b)
+    if start < end:
+        yield start, end
+
+
 def random_spans(text: str, ratio: np.ndarray, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Tokens outside the known spans that look random."""
+    """Tokens, or their parts outside the known spans, that look random."""
     found = []
     for m in TOKEN.finditer(text):
-        if any(start < m.end() and m.start() < end for start, _, end in known):
-            continue
-        code = [ALPHABET.index(c) for c in m[0]]
-        total = float(ratio[code[:-1], code[1:]].sum())
-        if total >= max(MIN_RATIO, MIN_RATIO_PER_CHAR * (len(code) - 1)):
-            found.append((m.start(), 3, m.end()))
+        for start, end in uncovered(m.start(), m.end(), known):
+            code = [ALPHABET.index(c) for c in text[start:end]]
+            total = float(ratio[code[:-1], code[1:]].sum())
+            if total >= max(MIN_RATIO, MIN_RATIO_PER_CHAR * (len(code) - 1)):
+                found.append((start, 3, end))
     return found
 
 

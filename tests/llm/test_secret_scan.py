@@ -46,6 +46,17 @@ def test_models_tell_held_out_strings_apart(documents):
     assert not any(spans[50 + i] for i in range(len(plain)))
 
 
+def test_random_part_beside_a_known_span(documents):
+    ratio = train_ratio(labelled_strings(documents([(i, PROSE * 3) for i in range(20)])))
+    number, rest = "1234567890123456789", "-Zk3uQ9xT7bWv2LmP0sRj5YdH8cNf4GqA6eXo1KiB"  # made up
+    docs = documents([(1, f"see {number}{rest} here"), (2, f"see garden_paths_under_{number}_morning_clouds here"), (3, f"{rest[1:]}_{number}{rest}")])
+    spans = found(docs, ratio)
+    assert spans[1] == [("hex", number), ("random", rest)]
+    assert spans[2] == [("hex", number)]
+    assert spans[3] == [("random", f"{rest[1:]}_"), ("hex", number), ("random", rest)]
+    assert {r.doc_id: r.text for r in mask_secrets(docs, ratio).collect()}[1] == "see [secret][secret] here"
+
+
 def test_no_samples(documents):
     ratio = train_ratio(labelled_strings(documents([])))
     assert not ratio.any() and find_secrets(documents([]), ratio).count() == 0
