@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,7 +31,7 @@ VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 SAMPLE = 256  # every so many documents, the place of a boundary is stored
 BATCH_BYTES = 4 << 20  # text encoded, or ids read, at once
-KNOWN_PIECES = 600_000  # pieces of text whose ids a worker remembers
+KNOWN_PIECES = 1_000_000  # pieces of text whose ids a worker remembers
 
 _MAGIC = b"TOKENS01"
 _FOOTER = "<8sBQQQQq"  # magic, bytes an id, ids, documents, documents with a NULL id, bytes of the boundaries, first doc_id
@@ -163,7 +164,7 @@ class PieceEncoder:
 
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.encode_special_tokens = True  # what looks like a special token is ordinary text
-        self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.width, self._code = (2, "H") if self._tokenizer.get_vocab_size() <= 1 << 16 else (4, "I")
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -195,7 +196,7 @@ class PieceEncoder:
                 self._known.clear()
                 new = pieces
             found = self._tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-            self._known.update((p, np.array(e.ids, f"<u{self.width}").tobytes()) for p, e in zip(new, found, strict=True))
+            self._known.update((p, array(self._code, e.ids).tobytes()) for p, e in zip(new, found, strict=True))
         return [self._known[p] for p in pieces]
 
 
