@@ -118,13 +118,13 @@ def rows_to_batch(rows: list[tuple], names: list[str], types: list[pa.DataType])
 
 
 def sequences(
-    docs: DataFrame, split: Callable[[bytes], list], to_bytes: Callable[[list], list[bytes]], buckets: int, vocabulary: bool = False
+    docs: DataFrame, split: Callable[[bytes], list], to_bytes: Callable[[list], list[bytes]], buckets: int, vocabulary: bool = False, room: int | None = None
 ) -> DataFrame:
     """One row per chunk: its documents as item numbers, the bucket of each distinct item, and with ``vocabulary`` the items."""
     row_type = docs.schema[0].dataType
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for c in read_chunks(batches, split):
+        for c in read_chunks(batches, split, room):
             words = to_bytes(c.vocabulary)
             row = (c.key, c.rows, pack(c.lengths), pack(c.items), pack(buckets_of(words, buckets)), pack_words(words) if vocabulary else None)
             yield rows_to_batch(

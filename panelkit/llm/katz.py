@@ -23,6 +23,7 @@ from panelkit.llm.texts import lower_words, read_table
 from panelkit.session import scratch_root
 
 END = b"\n"  # holds white space, so it is never a word
+CHUNK_BYTES = 10 << 20  # a chunk names each of its words and pairs once, so larger ones store fewer
 DISCOUNTED = 5  # counts up to this one are discounted
 
 
@@ -241,7 +242,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     row = F.struct("doc_id", F.coalesce(training, F.lit(False)).alias("train")).alias("row")
     docs = docs.select(row, F.col("text").cast("binary"))
     # Stored once: a second read of the documents may cut them into other chunks.
-    texts = chunks.sequences(docs, tokens, list, buckets, vocabulary=True).checkpoint()
+    texts = chunks.sequences(docs, tokens, list, buckets, vocabulary=True, room=CHUNK_BYTES).checkpoint()
     words = texts.mapInArrow(_count_words, "bucket int, chunk string, words binary, n binary")
     words = words.repartition(buckets, "bucket").checkpoint()
     found = {r["what"]: r["n"] for r in words.mapInArrow(_word_statistics, "what int, n long").groupBy("what").agg(F.sum("n").alias("n")).collect()}
