@@ -90,12 +90,6 @@ def _word_table(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[t
         yield bucket, asked, np.bincount(np.concatenate([a for _, a in asked]), np.concatenate(counts), len(numbers)).astype(np.int64)
 
 
-def _word_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, _, counts in _word_table(batches):
-        values = [*_counts_of_counts(counts).tolist(), int((counts > 0).sum()), int(counts.sum())]
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(values)), pa.int32()), pa.array(values, pa.int64())], ["what", "n"])
-
-
 ANSWER = "chunk string, kind string, bucket int, first binary, second binary"
 ANSWER_NAMES, ANSWER_TYPES = ["chunk", "kind", "bucket", "first", "second"], [pa.string(), pa.string(), pa.int32(), pa.binary(), pa.binary()]
 
@@ -106,18 +100,37 @@ def _ids(counts: np.ndarray, bucket: int, buckets: int) -> np.ndarray:
     return rank * buckets + bucket
 
 
-def _frequent_words(batches: Iterator[pa.RecordBatch], buckets: int, hot: int) -> Iterator[pa.RecordBatch]:
-    for bucket, _, counts in _word_table(batches):
-        yield pa.RecordBatch.from_arrays([pa.array(_ids(counts, bucket, buckets)[counts >= hot])], ["id"])
-
-
 def _answer_words(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """An id for each word, small for frequent ones, and its count.  An id modulo ``buckets`` is the word's bucket."""
+    """An id for each word, small for frequent ones, and its count.  An id modulo ``buckets`` is the word's bucket.
+
+    Each bucket also states what it adds to the corpus's statistics, and its words that may be frequent ones.
+    """
     for bucket, asked, counts in _word_table(batches):
         ids = _ids(counts, bucket, buckets)
         for chunk, own in asked:
             row = (chunk, "words", bucket, chunks.pack(ids[own]), chunks.pack(counts[own]))
             yield chunks.rows_to_batch([row], ANSWER_NAMES, ANSWER_TYPES)
+        often = counts >= _hot(int(counts.sum()), buckets)
+        values = np.array([*_counts_of_counts(counts), (counts > 0).sum(), counts.sum()])
+        rows = [(None, "statistics", bucket, chunks.pack(values), None), (None, "often", bucket, chunks.pack(ids[often]), chunks.pack(counts[often]))]
+        yield chunks.rows_to_batch(rows, ANSWER_NAMES, ANSWER_TYPES)
+
+
+def _hot(total: int, buckets: int) -> int:
+    """From this count on, a word's pairs are spread over all buckets; fewer than 4 * ``buckets`` words are that frequent."""
+    return total // (4 * buckets) + 1
+
+
+def _word_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (r for batch in batches for r in batch.to_pylist()):
+        values = chunks.unpack(row["first"])
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(values)), pa.int32()), pa.array(values, pa.int64())], ["what", "n"])
+
+
+def _frequent_words(batches: Iterator[pa.RecordBatch], hot: int) -> Iterator[pa.RecordBatch]:
+    for row in (r for batch in batches for r in batch.to_pylist()):
+        ids, counts = chunks.unpack(row["first"]), chunks.unpack(row["second"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids[counts >= hot], pa.int64())], ["id"])
 
 
 class Pairs:
@@ -244,19 +257,21 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     # Stored once: a second read of the documents may cut them into other chunks.
     texts = chunks.sequences(docs, tokens, list, buckets, vocabulary=True, room=CHUNK_BYTES).checkpoint()
     words = texts.mapInArrow(_count_words, "bucket int, chunk string, words binary, n binary")
-    words = words.repartition(buckets, "bucket").checkpoint()
-    found = {r["what"]: r["n"] for r in words.mapInArrow(_word_statistics, "what int, n long").groupBy("what").agg(F.sum("n").alias("n")).collect()}
+    # Only the answers are stored: the words themselves are not needed again.
+    answered = words.repartition(buckets, "bucket").mapInArrow(partial(_answer_words, buckets=buckets), ANSWER).checkpoint()
+    statistics, often = (answered.filter(F.col("kind") == kind) for kind in ("statistics", "often"))
+    found = {r["what"]: r["n"] for r in statistics.mapInArrow(_word_statistics, "what int, n long").groupBy("what").agg(F.sum("n").alias("n")).collect()}
     *seen, known, total = (found.get(i, 0) for i in range(DISCOUNTED + 4))
     unigrams = Unigrams(np.array(seen), known, total)
-    hot = total // (4 * buckets) + 1  # fewer than 4 * buckets histories are that frequent
+    hot = _hot(total, buckets)
 
     texts = texts.drop("vocabulary")
-    answers = words.mapInArrow(partial(_answer_words, buckets=buckets), ANSWER)
+    answers = answered.filter(F.col("kind") == "words")
     pairs = texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         partial(_ask_pairs, buckets, hot), "bucket int, chunk string, steps binary, word binary, word_n binary, n binary"
     )
     pairs = pairs.repartition(buckets, "bucket").checkpoint()
-    often = [r["id"] for r in words.mapInArrow(partial(_frequent_words, buckets=buckets, hot=hot), "id long").collect()]
+    often = [r["id"] for r in often.mapInArrow(partial(_frequent_words, hot=hot), "id long").collect()]
     shared = spark.sparkContext.broadcast((unigrams, often))
     sums = pairs.mapInArrow(partial(_pair_statistics, shared=shared), "history long, sums array<double>")
     sums = sums.groupBy("history").agg(*[F.sum(F.col("sums")[i]) for i in range(DISCOUNTED + 3)])
