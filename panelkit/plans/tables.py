@@ -1,9 +1,10 @@
 """Maintenance of the stored tables: refreshes, loads, merges, layouts and rollups.
 
 Each function writes to a table folder given by the caller and returns the stored table
-as read back.  Replacements are staged and swapped in only after a complete write
-(:func:`panelkit.sources.tables.replace_table`); merges rewrite only the date
-partitions a batch touches.
+as read back.  Tables split by date are versioned (:mod:`panelkit.sources.versions`): a refresh or
+merge writes new folders for the dates it touches and publishes them in one step, so a run that stops
+leaves the old table and can simply be repeated.  Small tables are staged and swapped in
+(:func:`panelkit.sources.tables.replace_table`).
 """
 
 from __future__ import annotations
@@ -20,13 +21,18 @@ from panelkit.plans.counties import states_from_counties
 from panelkit.plans.elections import counties_won_by
 from panelkit.plans.regions import region_trend_by_fips, watchlist_trend
 from panelkit.presets import Region
-from panelkit.sources import csv_files, tables
+from panelkit.sources import csv_files, snapshots, tables, versions
 from panelkit.sources.cleaning import typed_elections, typed_gdp
 from panelkit.sources.feeds import read_parquet
 
 
-def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A stored table with its declared column order (partition columns included)."""
+def read_stored(spark: SparkSession, path: str, schema, column: str = "date", only=None) -> DataFrame:
+    """A stored table with its declared column order (partition columns included).
+
+    Of a versioned table, ``only`` these values of its partition ``column``.
+    """
+    if versions.is_versioned(spark, path):
+        return versions.read_version(spark, path, schema, column, only)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
@@ -39,21 +45,25 @@ def _laid_out_by_date(df: DataFrame, time_col: str, entity_col: str) -> DataFram
     return df.hint("rebalance", time_col).sortWithinPartitions(time_col, entity_col)
 
 
-def refresh_county_table(spark: SparkSession, feed: str, store: str,
-                         regions: Sequence[Region] = (), watchlist: Sequence[tuple[str, str]] = (),
-                         cohorts: Sequence[tuple[str, str, int]] = (), elections: DataFrame | None = None,
-                         rollup_store: str | None = None) -> DataFrame:
-    """Rebuild the current county table from the report feed at ``feed``.
+def refresh_county_table(spark: SparkSession, feed: str, store: str, **views) -> DataFrame:
+    """Rebuild the current county table from the report feed at ``feed``, and what depends on it.
 
-    The feed is read with its declared schema (a different file schema is rejected), the
-    current report per (date, state, county) is written date by date to a staging folder
-    and swapped in.  Then the named region views (``region_<label>``), the watchlist
-    view, the cohort views (``counties_won_by_<label>``) and the state rollup are rebuilt
-    over the new table.
+    The feed is read with its declared schema; a file with a different one is rejected.  ``views`` are
+    those of :func:`store_county_table`.
     """
-    raw = read_parquet(spark, feed, schemas.COUNTIES, strict=True)
-    current = current_county_reports(raw)
-    tables.replace_table(spark, _laid_out_by_date(current, "date", "county"), store, ["date"])
+    return store_county_table(spark, read_parquet(spark, feed, schemas.COUNTIES, strict=True), store, **views)
+
+
+def store_county_table(spark: SparkSession, arrivals: DataFrame, store: str,
+                       regions: Sequence[Region] = (), watchlist: Sequence[tuple[str, str]] = (),
+                       cohorts: Sequence[tuple[str, str, int]] = (), elections: DataFrame | None = None,
+                       rollup_store: str | None = None) -> DataFrame:
+    """Store the current report per (date, state, county) of all arrivals, date by date.
+
+    Then the named region views (``region_<label>``), the watchlist view, the cohort views
+    (``counties_won_by_<label>``) and the state rollup are rebuilt over the new table.
+    """
+    versions.commit(_laid_out_by_date(current_county_reports(arrivals), "date", "county"), store, "date")
     stored = read_stored(spark, store, schemas.COUNTIES)
     stored.createOrReplaceTempView("counties_current")
     for region in regions:
@@ -72,9 +82,12 @@ def refresh_county_table(spark: SparkSession, feed: str, store: str,
 
 def refresh_state_table(spark: SparkSession, feed: str, store: str) -> DataFrame:
     """Rebuild the current state table (one report per date and state) from its feed."""
-    raw = read_parquet(spark, feed, schemas.STATES, strict=True)
-    current = current_state_reports(raw)
-    tables.replace_table(spark, _laid_out_by_date(current, "date", "state"), store, ["date"])
+    return store_state_table(spark, read_parquet(spark, feed, schemas.STATES, strict=True), store)
+
+
+def store_state_table(spark: SparkSession, arrivals: DataFrame, store: str) -> DataFrame:
+    """Store the current report per (date, state) of all arrivals, date by date."""
+    versions.commit(_laid_out_by_date(current_state_reports(arrivals), "date", "state"), store, "date")
     return read_stored(spark, store, schemas.STATES)
 
 
@@ -130,6 +143,32 @@ def load_csv_table(spark: SparkSession, csv_path: str, schema, store: str,
     return read_stored(spark, store, schema)
 
 
+def import_case_csvs(spark: SparkSession, root: str, counties: Sequence[tuple[dt.datetime, str]] = (),
+                     states: Sequence[tuple[dt.datetime, str]] = (), world: str | None = None, **views) -> DataFrame:
+    """Load the publisher's full case CSV files, given with the times they were taken at, in that order.
+
+    Below ``root``, the feeds ``counties_feed`` and ``states_feed`` gain the new and changed reports of each file, and
+    the tables ``counties``, ``states`` and ``world`` are stored anew where a file came for them.  ``views`` are those of
+    :func:`store_county_table`.  Returns the county arrivals.  A file with a malformed row stops the run; the feeds
+    keep the files before it and the tables stay as they were.  The same call after a mended file goes on from there.
+    """
+    arrivals = {}
+    for name, files, schema, keys in (
+        ("counties", counties, schemas.COUNTIES, ["date", "state", "county"]), ("states", states, schemas.STATES, ["date", "state"]),
+    ):
+        feed = f"{root}/{name}_feed"
+        for taken_at, path in sorted(files):
+            snapshots.import_snapshot(spark, path, taken_at, feed, schema, keys)
+        arrivals[name] = snapshots.read_arrivals(spark, feed, schema)
+    if counties:
+        store_county_table(spark, arrivals["counties"], f"{root}/counties", **views)
+    if states:
+        store_state_table(spark, arrivals["states"], f"{root}/states")
+    if world:
+        load_csv_table(spark, world, schemas.WORLD, f"{root}/world")
+    return arrivals["counties"]
+
+
 def export_elections(spark: SparkSession, elections: DataFrame, path: str) -> DataFrame:
     """Write the cleaned returns as a new CSV folder and return them read back."""
     csv_files.write_csv(typed_elections(elections), path)
@@ -151,17 +190,13 @@ def merge_county_reports(spark: SparkSession, store: str, batch: DataFrame) -> D
     """Merge newly arrived county reports into the stored current table.
 
     Per (date, state, county) the newest arrival wins, exactly as in a rebuild.  Only the
-    dates the batch touches are read and rewritten: their stored rows and the batch rows
-    are reduced to current reports again, lineage is cut with a reliable checkpoint (the
-    shared ``spark.checkpoint.dir``) so the write does not read the folder it replaces,
-    and the touched date partitions are overwritten.  Merging the same batch again
-    changes nothing.
+    dates the batch touches are read and written anew; the table changes when their new folders are
+    published, in one step.  Merging the same batch again changes nothing.
     """
     dates = tables.touched_dates(batch)
-    stored = read_stored(spark, store, schemas.COUNTIES).filter(tables.on_dates("date", dates))
+    stored = read_stored(spark, store, schemas.COUNTIES, only=dates)
     merged = current_county_reports(stored.unionByName(batch.select(*schemas.COUNTY_REPORT_COLUMNS)))
-    merged = _laid_out_by_date(merged, "date", "county").checkpoint(eager=True)
-    tables.overwrite_partitions(merged, store, ["date"])
+    versions.commit(_laid_out_by_date(merged, "date", "county"), store, "date", dates)
     return read_stored(spark, store, schemas.COUNTIES)
 
 
@@ -170,24 +205,19 @@ def upsert_county_reports(spark: SparkSession, counties: DataFrame, store: str,
     """Build the stored table from arrivals up to ``cutoff``, then merge the later ones."""
     cut = F.lit(cutoff).cast("timestamp")
     early = current_county_reports(counties.filter(F.col("loaded_at") <= cut))
-    tables.replace_table(spark, _laid_out_by_date(early, "date", "county"), store, ["date"])
+    versions.commit(_laid_out_by_date(early, "date", "county"), store, "date")
     later = counties.filter(F.col("loaded_at") > cut)
     return merge_county_reports(spark, store, later)
 
 
-ROLLUP_SCHEMA = "state string, day date, cases bigint, deaths bigint"
-ROLLUP_COLUMNS = ["state", "day", "cases", "deaths"]
-
-
 def read_rollup(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ROLLUP_SCHEMA).parquet(path).select(*ROLLUP_COLUMNS)
+    return read_stored(spark, path, schemas.STATE_ROLLUP, "day")
 
 
 def materialize_state_rollup(spark: SparkSession, counties: DataFrame, store: str,
                              name: str = "state_rollup") -> DataFrame:
     """Store the daily per-state rollup of current county reports, split by day, as ``name``."""
-    rollup = states_from_counties(counties)
-    tables.replace_table(spark, rollup.hint("rebalance", "day").sortWithinPartitions("day", "state"), store, ["day"])
+    versions.commit(_laid_out_by_date(states_from_counties(counties), "day", "state"), store, "day")
     read_rollup(spark, store).createOrReplaceTempView(name)
     return spark.table(name)
 
@@ -197,14 +227,12 @@ def refresh_state_rollup(spark: SparkSession, counties: DataFrame, new_rows: Dat
     """Bring a stored state rollup up to date after ``new_rows`` arrived.
 
     The days the new rows touch (a list bounded by the calendar) are recomputed from all
-    arrivals of those days in ``counties`` -- an append-only source, so a rerun after a
-    stop recomputes the same values -- and only those day partitions are rewritten.
-    Untouched days keep their stored values; a corrected report replaces the old one
-    because the recomputation picks current reports again.  The view ``name`` is
-    re-published over the new files.
+    arrivals of those days in ``counties`` and published together; a day left without reports
+    disappears.  Untouched days keep their stored values; a corrected report replaces the old one
+    because the recomputation picks current reports again.  The view ``name`` is re-published over the new files.
     """
-    days = counties.filter(tables.on_dates("date", tables.touched_dates(new_rows)))
-    rollup = states_from_counties(days).hint("rebalance", "day").sortWithinPartitions("day", "state")
-    tables.overwrite_partitions(rollup, store, ["day"])
+    days = tables.touched_dates(new_rows)
+    rollup = states_from_counties(counties.filter(tables.on_dates("date", days)))
+    versions.commit(_laid_out_by_date(rollup, "day", "state"), store, "day", days)
     read_rollup(spark, store).createOrReplaceTempView(name)
     return spark.table(name)

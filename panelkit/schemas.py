@@ -25,6 +25,7 @@ WORLD = _schema(
     ("date", _D), ("country", _S), ("province", _S), ("latitude", _F), ("longitude", _F),
     ("cases", _L), ("recovered", _L), ("deaths", _L),
 )
+CITIES = _schema(("city", _S), ("latitude", _F), ("longitude", _F), ("country", _S), ("population", _L))
 EMPLOYMENT = _schema(
     ("fips", _L), ("date", _D), ("population", _L), ("employed", _L),
     ("unemployed", _L), ("unemploymentrate", _F),
@@ -50,12 +51,16 @@ FEEDS: dict[str, T.StructType] = {
     "counties": COUNTIES,
     "states": STATES,
     "world": WORLD,
+    "world_static_data": CITIES,
     "employment": EMPLOYMENT,
     "population": POPULATION,
     "gdp": GDP_RAW,
     "elections": ELECTIONS_RAW,
 }
 
+# The stored daily rollup of county reports per state.
+STATE_ROLLUP = _schema(("state", _S), ("day", _D), ("cases", _L), ("deaths", _L))
+
 # Current-report columns: the stored county and state tables keep these, in this order.
 COUNTY_REPORT_COLUMNS = ["date", "county", "state", "fips", "cases", "deaths", "loaded_at"]
 STATE_REPORT_COLUMNS = ["date", "state", "fips", "cases", "deaths", "loaded_at"]

@@ -36,11 +36,15 @@ def write_csv(df: DataFrame, path: str) -> None:
 READ_NULL_TOKEN = "\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV by position into ``schema``; a malformed row fails the read."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+    """Read CSV by position into ``schema``; a malformed row fails the read.
+
+    Where no text holds a line break, ``multi_line=False`` lets many tasks share a large file.
+    """
     return (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
+        .option("multiLine", multi_line)
         .option("mode", "FAILFAST")
         .option("nullValue", READ_NULL_TOKEN)
         .option("emptyValue", "")

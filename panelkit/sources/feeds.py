@@ -1,14 +1,23 @@
 """Strict readers for the Parquet feeds.
 
-Every feed is read with its declared schema.  ``strict=True`` first compares the file's own
-schema (a footer read, no data scan) with the declaration and rejects a file whose column
-names or types differ, so a changed export fails loudly instead of loading NULLs.
+Every feed is read with its declared schema.  ``strict=True`` first compares the schema of each of
+its files (footers only, read by Spark tasks) with the declaration and rejects a feed with a file whose
+column names or types differ, so a changed export fails loudly instead of loading NULLs.
 """
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelkit import schemas
 
@@ -32,10 +41,28 @@ def check_schema(actual: T.StructType, declared: T.StructType, what: str) -> Non
         )
 
 
+def file_schemas(spark: SparkSession, path: str) -> DataFrame:
+    """``path`` and ``columns`` (as JSON) of every Parquet file of a feed, from their footers."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").load(path)
+
+    def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.column(0).to_pylist()
+            found = []
+            for name in names:
+                store, at = fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", name))
+                found.append(from_arrow_schema(pq.read_schema(at, filesystem=store)).json())
+            yield pa.RecordBatch.from_pydict({"path": names, "columns": found})
+
+    return files.select("path").mapInArrow(footers, "path string, columns string")
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType, strict: bool = True) -> DataFrame:
-    """Read Parquet at ``path`` with ``schema``; optionally reject a different file schema."""
+    """Read Parquet at ``path`` with ``schema``; optionally reject a feed in which any file has another one."""
     if strict:
-        check_schema(spark.read.parquet(path).schema, schema, path)
+        kinds = file_schemas(spark, path).groupBy("columns").agg(F.min("path").alias("path"))
+        for kind in kinds.toLocalIterator():
+            check_schema(T.StructType.fromJson(json.loads(kind["columns"])), schema, kind["path"])
     return spark.read.schema(schema).parquet(path)
 
 

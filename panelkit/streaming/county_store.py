@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from panelkit import schemas
 from panelkit.operators.current import current_county_reports
 from panelkit.operators.series import with_increments
-from panelkit.plans.tables import ROLLUP_COLUMNS, ROLLUP_SCHEMA, read_stored
+from panelkit.plans.tables import read_rollup, read_stored
 from panelkit.sources import tables
 
 # Days searched before the earliest touched date for each county's previous report;
@@ -58,7 +58,7 @@ class CountyStore:
         return read_stored(spark, self.current, schemas.COUNTIES)
 
     def read_rollup(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(ROLLUP_SCHEMA).parquet(self.rollup).select(*ROLLUP_COLUMNS)
+        return read_rollup(spark, self.rollup)
 
     def read_increments(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(INCREMENT_SCHEMA).parquet(self.increments).select(*INCREMENT_COLUMNS)
