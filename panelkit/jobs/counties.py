@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.plans import cohorts, counties as plan, crosstabs, regions
+from panelkit.plans import cohorts, counties as plan, coverage, crosstabs, outlook, regions
 from panelkit.presets import SAMPLE, Region
 from panelkit.sources.feeds import Feeds, read_feed
 
@@ -151,3 +151,21 @@ def cohort_deaths_crosstab(spark: SparkSession, folder: str, as_of: dt.date = SA
     """Recent daily deaths of two election cohorts side by side, one column per date."""
     feeds = Feeds(spark, folder)
     return cohorts.cohort_deaths_crosstab(feeds.counties, feeds.elections, pairs, as_of, year)
+
+
+def county_incidence(spark: SparkSession, folder: str, start: dt.date = SAMPLE.range_start,
+                     end: dt.date = SAMPLE.range_end) -> DataFrame:
+    """Weekly new cases per 100,000 inhabitants for every county and calendar day, with unreported days filled."""
+    feeds = Feeds(spark, folder)
+    return outlook.county_incidence(feeds.counties, feeds.population, start, end)
+
+
+def county_case_forecast(spark: SparkSession, folder: str, origins: tuple[dt.date, ...] | None = None) -> DataFrame:
+    """Forecast every county's running total of cases two weeks ahead, with a check against past dates."""
+    return outlook.county_case_forecast(_counties(spark, folder), origins)
+
+
+def county_source_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sources know each county code, and under which names."""
+    feeds = Feeds(spark, folder)
+    return coverage.county_source_coverage(feeds.counties, feeds.population, feeds.employment, feeds.gdp, feeds.elections)

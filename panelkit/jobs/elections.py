@@ -95,3 +95,17 @@ def county_profile(spark: SparkSession, folder: str, as_of: dt.date = SAMPLE.as_
     """One row per county joining population, GDP, election winner and latest case totals."""
     feeds = Feeds(spark, folder)
     return economy.county_profile(feeds.population, feeds.gdp, feeds.elections, feeds.counties, as_of, year)
+
+
+def county_flips(spark: SparkSession, folder: str) -> DataFrame:
+    """Counties whose winning party changed from one presidential election to the next."""
+    return plan.county_flips(read_feed(spark, folder, "elections"))
+
+
+def county_death_factors(spark: SparkSession, folder: str, candidate: str = SAMPLE.candidate,
+                         as_of: dt.date = SAMPLE.as_of, year: int = SAMPLE.year) -> DataFrame:
+    """How county death rates relate to GDP, unemployment and the election result, each with the others held fixed."""
+    feeds = Feeds(spark, folder)
+    return economy.county_death_factors(
+        feeds.population, feeds.gdp, feeds.elections, feeds.counties, feeds.employment, candidate, as_of, year
+    )

@@ -22,6 +22,8 @@ JOB_SQL: dict[str, tuple[str, dict]] = {
     "country_today_yesterday": ("country_today_yesterday", {"country": SAMPLE.country}),
     "country_share": ("country_share", {"country": SAMPLE.country}),
     "world_daily_change": ("world_daily_change", {}),
+    "country_growth": ("country_growth", {}),
+    "world_per_capita": ("world_per_capita", {}),
     "national_trend": ("national_trend", {}),
     "national_trend_excluding": ("national_trend_excluding", {"state": SAMPLE.excluded_state}),
     "state_history": ("state_history", {}),
@@ -51,6 +53,8 @@ JOB_SQL: dict[str, tuple[str, dict]] = {
     "county_history": ("county_history", {"state": SAMPLE.state}),
     "latest_county_rows": ("latest_county_rows", {"k": SAMPLE.latest_k}),
     "state_county_reconciliation": ("state_county_reconciliation", {}),
+    "county_incidence": ("county_incidence", {"start": SAMPLE.range_start, "end": SAMPLE.range_end}),
+    "county_source_coverage": ("county_source_coverage", {}),
     "region_trend": ("region_trend", _FIRST_REGION),
     "region_trend_by_fips": ("region_trend_by_fips", _FIRST_REGION),
     "region_trend_by_county": ("region_trend_by_county",
@@ -87,6 +91,7 @@ JOB_SQL: dict[str, tuple[str, dict]] = {
                           {"state": _NORTH.state, "suffixed_names": tuple(n + " County" for n in _NORTH.counties)}),
     "cohort_population": ("cohort_population", _COHORT),
     "county_profile": ("county_profile", {"as_of": SAMPLE.as_of, "year": SAMPLE.year}),
+    "county_flips": ("county_flips", {}),
     "refresh_counties": ("refresh_counties", {}),
     "refresh_states": ("refresh_states", {}),
     "refresh_world": ("refresh_world", {}),

@@ -37,3 +37,13 @@ def country_share(spark: SparkSession, folder: str, country: str = SAMPLE.countr
 def world_daily_change(spark: SparkSession, folder: str) -> DataFrame:
     """Worldwide cases per day and the change from the previous reported day."""
     return plan.world_daily_change(read_feed(spark, folder, "world"))
+
+
+def country_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily new cases and smoothed growth of every country and province."""
+    return plan.country_growth(read_feed(spark, folder, "world"))
+
+
+def world_per_capita(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily cases and deaths of every country in proportion to its population."""
+    return plan.world_per_capita(read_feed(spark, folder, "world"), read_feed(spark, folder, "world_static_data"))

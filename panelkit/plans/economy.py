@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,3 +120,52 @@ def county_profile(population: DataFrame, gdp: DataFrame, elections: DataFrame,
         .withColumn("cases_per_100k", ratio(F.col("cases") * F.lit(100000), "population2019"))
         .orderBy("fips")
     )
+
+
+FACTORS = ["gdp_per_head", "unemployment_rate", "won"]
+DEPENDENT = 1e-10  # least eigenvalue of the factors' correlations, below which they count as linearly dependent
+
+
+def least_squares(rows: DataFrame, target: str, factors: Sequence[str]) -> DataFrame:
+    """Ordinary least squares of ``target`` on a constant and ``factors``, with classical standard errors.
+
+    Spark adds up means and covariances in one pass, in a form that keeps its precision far from zero; only these few numbers reach
+    the Spark driver, which solves for the coefficients.  Both results are NULL when there are no more rows than terms, or
+    the terms are linearly dependent.
+    """
+    columns = [*factors, target]
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    sums = rows.agg(F.count("*").alias("n"), *(F.avg(c).alias(c) for c in columns), *(F.covar_pop(a, b).alias(f"{a} {b}") for a, b in pairs)).first()
+    n, k = sums["n"], len(factors)
+    terms, coefficients, errors = ["intercept", *factors], [None] * (k + 1), [None] * (k + 1)
+    if n > k + 1:
+        products = np.array([[sums[f"{a} {b}"] if (a, b) in pairs else sums[f"{b} {a}"] for b in columns] for a in columns]) * n
+        scale = np.sqrt(np.diag(products)[:k])
+        if scale.all() and np.linalg.eigvalsh(products[:k, :k] / np.outer(scale, scale))[0] > DEPENDENT:
+            inverse = np.linalg.inv(products[:k, :k] / np.outer(scale, scale)) / np.outer(scale, scale)
+            slopes, means = inverse @ products[:k, k], np.array([sums[c] for c in factors])
+            variance = max(products[k, k] - slopes @ products[:k, k], 0) / (n - k - 1)
+            coefficients = [sums[target] - slopes @ means, *slopes]
+            errors = np.sqrt(variance * np.array([1 / n + means @ inverse @ means, *np.diag(inverse)]))
+    result = [(t, None if c is None else float(c), None if e is None else float(e), n) for t, c, e in zip(terms, coefficients, errors, strict=True)]
+    return rows.sparkSession.createDataFrame(result, "term string, coefficient double, standard_error double, n bigint")
+
+
+def county_death_factors(population: DataFrame, gdp: DataFrame, elections: DataFrame, counties: DataFrame, employment: DataFrame,
+                         candidate: str, as_of: DateLike, year: int = 2016) -> DataFrame:
+    """How county deaths per 100,000 inhabitants relate to GDP, unemployment and ``candidate``'s win, each with the others held fixed.
+
+    Unemployment is that of the year up to ``as_of``.  Counties that lack one of the values are left out.
+    """
+    recent = employment.distinct().filter(
+        (F.col("date") > F.date_sub(as_date(as_of), 365)) & (F.col("date") <= as_date(as_of)) & F.col("unemployed").isNotNull()
+    )
+    jobless = recent.groupBy("fips").agg(F.sum("unemployed").alias("_u"), F.sum("population").alias("_p")).select(
+        "fips", percent_of("_u", "_p").alias("unemployment_rate")
+    )
+    profile = county_profile(population, gdp, elections, counties, as_of, year).join(jobless, "fips").filter("dollars != 0 and population2019 != 0")
+    rows = profile.select(
+        ratio(F.lit(100000) * F.col("deaths"), "population2019").alias("death_rate"), ratio("dollars", "population2019").alias("gdp_per_head"),
+        "unemployment_rate", (F.col("winner") == candidate).cast("double").alias("won"),
+    ).dropna()
+    return least_squares(rows, "death_rate", FACTORS)

@@ -9,10 +9,10 @@ order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.sources.cleaning import election_rows
+from panelkit.sources.cleaning import election_rows, typed_elections
 
 COUNTY_GROUP = ["year", "state", "county", "fips"]
 
@@ -69,3 +69,18 @@ def cohort_voters(elections: DataFrame, candidate: str, year: int = 2016) -> Dat
     """
     groups = winners_by(election_rows(elections, year), ["state", "county", "fips", "total_votes"])
     return groups.filter(F.col("winner") == F.lit(candidate)).agg(F.sum("total_votes").alias("total_votes"))
+
+
+def county_flips(elections: DataFrame) -> DataFrame:
+    """Counties whose winning party differs from that of the election before.
+
+    A county is followed by its code, so a new spelling of its name is no change; code 0 is no county.  The winning row
+    is the one with the most votes; ties go to the greatest candidate, then party, state and county.
+    """
+    won = F.max(F.struct("votes", "candidate", "party", "state", "county")).alias("won")
+    winners = typed_elections(elections).filter(F.col("fips") != 0).groupBy("year", "fips").agg(won)
+    earlier = Window.partitionBy("fips").orderBy("year")
+    return winners.select(
+        "year", "fips", "won.state", "won.county", "won.party",
+        F.lag("year").over(earlier).alias("previous_year"), F.lag("won.party").over(earlier).alias("previous_party"),
+    ).filter(F.col("previous_year").isNotNull() & ~F.col("party").eqNullSafe(F.col("previous_party")))

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions import percent_of
-
+from panelkit.functions import growth_pct_smoothed, percent_of, ratio
 
 
 def _totals() -> list:
@@ -102,3 +101,34 @@ def world_daily_change(world: DataFrame) -> DataFrame:
         .withColumn("daily_change", F.col("total_cases") - F.col("previous_total"))
         .orderBy(F.col("date").desc())
     )
+
+
+def country_growth(world: DataFrame) -> DataFrame:
+    """Daily new cases and smoothed growth of every country as a whole and of each of its provinces.
+
+    Both levels are added up in one pass over the feed.  A country's own row has no province; rows of places
+    without a province count for the country only.
+    """
+    levels = [["date", "country"], ["date", "country", "province"]]
+    totals = distinct_world(world).groupingSets(levels, "date", "country", "province").agg(
+        F.sum("cases").alias("cases"), F.grouping("province").alias("whole")
+    ).filter("whole = 1 or province is not null")
+    before = F.lag("cases").over(Window.partitionBy("country", "whole", "province").orderBy("date"))
+    return totals.withColumn("previous_day", before).select(
+        F.col("date").alias("time"), "country", "province", "cases", "previous_day",
+        (F.col("cases") - F.col("previous_day")).alias("daily_change"),
+        growth_pct_smoothed("cases", "previous_day").alias("rate_of_change"),
+    ).orderBy(F.desc("time"), F.desc_nulls_first("rate_of_change"), "country", "province")
+
+
+def world_per_capita(world: DataFrame, cities: DataFrame) -> DataFrame:
+    """Daily cases and deaths of every country as fractions of its population, that of its listed cities.
+
+    A country without cities keeps its rows, with NULL for what follows from the population.
+    """
+    totals = distinct_world(world).groupBy("date", "country").agg(F.sum("cases").alias("total_cases"), F.sum("deaths").alias("total_deaths"))
+    population = cities.distinct().groupBy("country").agg(F.sum("population").alias("population"))
+    return totals.join(population, "country", "left").select(
+        "date", "country", "total_cases", "total_deaths", "population",
+        ratio("total_cases", "population").alias("per_capita_cases"), ratio("total_deaths", "population").alias("per_capita_deaths"),
+    ).orderBy(F.desc("date"), "country")

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-FEED_TABLES = ["counties", "states", "world", "employment", "population", "gdp", "elections"]
+FEED_TABLES = ["counties", "states", "world", "employment", "population", "gdp", "elections", "world_static_data"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -25,6 +25,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
