@@ -194,7 +194,7 @@ def merge_county_reports(spark: SparkSession, store: str, batch: DataFrame) -> D
     published, in one step.  Merging the same batch again changes nothing.
     """
     dates = tables.touched_dates(batch)
-    stored = read_stored(spark, store, schemas.COUNTIES, only=dates)
+    stored = versions.read_version(spark, store, schemas.COUNTIES, "date", dates)
     merged = current_county_reports(stored.unionByName(batch.select(*schemas.COUNTY_REPORT_COLUMNS)))
     versions.commit(_laid_out_by_date(merged, "date", "county"), store, "date", dates)
     return read_stored(spark, store, schemas.COUNTIES)

@@ -61,6 +61,10 @@ FEEDS: dict[str, T.StructType] = {
 # The stored daily rollup of county reports per state.
 STATE_ROLLUP = _schema(("state", _S), ("day", _D), ("cases", _L), ("deaths", _L))
 
+# Daily new cases and deaths per county, and the dates on which each county reported.
+COUNTY_INCREMENTS = _schema(("date", _D), ("state", _S), ("county", _S), ("fips", _L), ("new_cases", _L), ("new_deaths", _L))
+REPORT_DATES = _schema(("state", _S), ("county", _S), ("bucket", _L), ("dates", T.ArrayType(_D)))
+
 # Current-report columns: the stored county and state tables keep these, in this order.
 COUNTY_REPORT_COLUMNS = ["date", "county", "state", "fips", "cases", "deaths", "loaded_at"]
 STATE_REPORT_COLUMNS = ["date", "state", "fips", "cases", "deaths", "loaded_at"]

@@ -75,6 +75,8 @@ def commit(df: DataFrame, store: str, column: str, replaced: Iterable | None = N
     """
     spark, store, run = df.sparkSession, store.rstrip("/"), uuid.uuid4().hex[:12]
     number, partitions = latest(spark, store)
+    if not number and _names(spark, f"{store}/{{*.parquet,{column}=*/*.parquet}}"):
+        raise ValueError(f"{store} holds a table without versions; store into another folder")
     df.withColumn("version", F.lit(run)).write.mode("append").partitionBy(column, "version").parquet(store)
     written = [p.rsplit("/", 2)[1] for p in _names(spark, f"{store}/{column}=*/version={run}")]
     gone = set(partitions) if replaced is None else {folder_of(column, v) for v in replaced}

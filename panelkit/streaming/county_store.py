@@ -3,18 +3,18 @@
 County report files land in a source folder.  A Structured Streaming query reads them
 with the declared schema and hands each micro-batch to ``foreachBatch``, which
 
-1. appends the batch to an arrival log partitioned by date (the append-only history of
-   every row received; replaying a batch after a crash only adds identical copies, which
-   the current-report choice ignores),
-2. recomputes the current reports of the dates the batch touches from every arrival of
-   those dates, and rewrites just those date partitions of the current table,
-3. rewrites the derived tables for the touched dates: the per-state daily rollup, or the
-   per-county increments from the earliest touched date onward.
+1. merges the batch into the current table: of the dates it touches, each (state, county) keeps its
+   newest arrival,
+2. brings the derived tables up to date: the per-state rollup of the touched dates, or the increments of the touched
+   reports and of each one's next report.
+
+All tables are versioned (:mod:`panelkit.sources.versions`), so a batch changes each of them in one step.  Merging
+a batch again gives the same tables; so a batch that was cut short is simply repeated.
 
 The source checkpoint records which files were processed, so a restarted query resumes
 without counting a file twice.  There is no watermark: a late row for any past date is
 applied, as the feed has no lateness limit.  The work per batch is bounded by the dates
-it touches, not by the history.
+it touches, whatever arrived for them before.
 """
 
 from __future__ import annotations
@@ -26,91 +26,88 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelkit import schemas
-from panelkit.operators.current import current_county_reports
-from panelkit.operators.series import with_increments
-from panelkit.plans.tables import read_rollup, read_stored
-from panelkit.sources import tables
-
-# Days searched before the earliest touched date for each county's previous report;
-# counties with no report in that span get theirs from a second, exact lookup.
-PREVIOUS_REPORT_LOOKBACK_DAYS = 31
+from panelkit.plans.counties import states_from_counties
+from panelkit.plans.tables import merge_county_reports, read_rollup
+from panelkit.session import scratch_root
+from panelkit.sources import tables, versions
 
-INCREMENT_COLUMNS = ["date", "state", "county", "fips", "new_cases", "new_deaths"]
-INCREMENT_SCHEMA = (
-    "date date, state string, county string, fips bigint, new_cases bigint, new_deaths bigint"
-)
+COUNTY = ["state", "county"]
+INDEX_BUCKETS = 64  # parts of the index of report dates; a batch rewrites those that hold its counties
 
 
 class CountyStore:
-    """Folders of one streaming deployment: arrival log, current table and derived tables."""
+    """Folders of one streaming deployment: current table, derived tables and the index of report dates."""
 
     def __init__(self, root: str):
         root = root.rstrip("/")
-        self.arrivals = f"{root}/arrivals"
         self.current = f"{root}/current"
         self.rollup = f"{root}/state_rollup"
         self.increments = f"{root}/county_increments"
+        self.report_dates = f"{root}/report_dates"
 
-    def read_arrivals(self, spark: SparkSession) -> DataFrame:
-        return read_stored(spark, self.arrivals, schemas.COUNTIES)
-
-    def read_current(self, spark: SparkSession) -> DataFrame:
-        return read_stored(spark, self.current, schemas.COUNTIES)
+    def read_current(self, spark: SparkSession, only: list[dt.date] | None = None) -> DataFrame:
+        return versions.read_version(spark, self.current, schemas.COUNTIES, "date", only)
 
     def read_rollup(self, spark: SparkSession) -> DataFrame:
         return read_rollup(spark, self.rollup)
 
-    def read_increments(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(INCREMENT_SCHEMA).parquet(self.increments).select(*INCREMENT_COLUMNS)
-
-
-def absorb_batch(spark: SparkSession, store: CountyStore, batch: DataFrame) -> list[dt.date]:
-    """Log the batch and refresh the current table for the dates it touches.
-
-    The batch is grouped by date before it is appended, so a batch adds a few files per
-    date rather than one per task and date.  Only the touched date partitions of the log
-    are read back.  Returns the touched dates (at most one per calendar day).
-    """
-    log = batch.select(*schemas.COUNTY_REPORT_COLUMNS).hint("rebalance", "date")
-    log.write.mode("append").partitionBy("date").parquet(store.arrivals)
-    dates = tables.touched_dates(batch)
-    arrivals = store.read_arrivals(spark).filter(tables.on_dates("date", dates))
-    current = current_county_reports(arrivals).hint("rebalance", "date").sortWithinPartitions("date", "county")
-    tables.overwrite_partitions(current, store.current, ["date"])
-    return dates
+    def read_increments(self, spark: SparkSession, only: list[dt.date] | None = None) -> DataFrame:
+        return versions.read_version(spark, self.increments, schemas.COUNTY_INCREMENTS, "date", only)
 
 
 def refresh_rollup(spark: SparkSession, store: CountyStore, dates: list[dt.date]) -> None:
     """Rewrite the rollup days the batch touched from the refreshed current table."""
-    current = store.read_current(spark).filter(tables.on_dates("date", dates))
-    rollup = current.groupBy("state", F.col("date").alias("day")).agg(
-        F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths")
-    )
-    tables.overwrite_partitions(rollup.hint("rebalance", "day"), store.rollup, ["day"])
+    rollup = states_from_counties(store.read_current(spark, dates)).hint("rebalance", "day")
+    versions.commit(rollup, store.rollup, "day", dates)
 
 
-def refresh_increments(spark: SparkSession, store: CountyStore, first: dt.date) -> None:
-    """Rewrite the increments of every report dated ``first`` or later.
+def touched_reports(spark: SparkSession, store: CountyStore, batch: DataFrame) -> DataFrame:
+    """``state``, ``county``, ``date`` and ``previous`` of each report whose increment a batch changes.
 
-    A changed report alters its own increment and the next report's, so every date from
-    the earliest touched one onward is recomputed.  Each county's previous report before
-    ``first`` comes from a bounded lookback; counties with no report in it (a long gap)
-    get it from an exact lookup over their older reports only.
+    These are the batch's own reports and the next report of each.  An index holds the dates of every county's reports, one
+    row a county, which the calendar bounds; it takes in the batch's dates first.  So neighbours are found however
+    long a county was silent, without a search through older reports.
+    """
+    bucket = F.pmod(F.xxhash64(*COUNTY), F.lit(INDEX_BUCKETS)).alias("bucket")
+    new = batch.groupBy(*COUNTY).agg(F.collect_set("date").alias("new")).select(*COUNTY, bucket, "new")
+    buckets = [r[0] for r in new.select("bucket").distinct().collect()]
+    known = versions.read_version(spark, store.report_dates, schemas.REPORT_DATES, "bucket", buckets)
+    none = F.array().cast("array<date>")
+    both = known.select(*COUNTY, "bucket", "dates", none.alias("new")).unionByName(new.select(*COUNTY, "bucket", none.alias("dates"), "new"))
+    merged = both.groupBy(*COUNTY, "bucket").agg(F.flatten(F.collect_list("dates")).alias("dates"), F.flatten(F.collect_list("new")).alias("new"))
+    merged = merged.withColumn("dates", F.array_sort(F.array_union("dates", "new"))).checkpoint()
+    versions.commit(merged.drop("new").hint("rebalance", "bucket"), store.report_dates, "bucket", buckets)
+    dates = F.transform("dates", lambda date, i: F.struct(date.alias("date"), F.when(i > 0, F.get("dates", i - 1)).alias("previous")))
+    return merged.filter(F.size("new") > 0).select(*COUNTY, "new", F.inline(dates)).filter(
+        F.array_contains("new", F.col("date")) | F.coalesce(F.array_contains("new", F.col("previous")), F.lit(False))
+    ).drop("new")
+
+
+def refresh_increments(spark: SparkSession, store: CountyStore, batch: DataFrame) -> list[dt.date]:
+    """Recompute the increments that a batch changes, and rewrite their dates; return these dates.
+
+    Only the partitions of the reports concerned and of their predecessors are read.
     """
-    current = store.read_current(spark)
-    start = F.lit(first)
-    span = current.filter(F.col("date") >= F.date_sub(start, PREVIOUS_REPORT_LOOKBACK_DAYS))
-    county = ["state", "county"]
-    earliest = span.groupBy(*county).agg(F.min("date").alias("_first"))
-    gap = earliest.filter(F.col("_first") >= start).select(*county)
-    older = current.filter(F.col("date") < F.date_sub(start, PREVIOUS_REPORT_LOOKBACK_DAYS)).join(
-        gap, county, "left_semi"
+    touched = touched_reports(spark, store, batch).checkpoint()
+    dates = tables.touched_dates(touched)
+    needed = tables.touched_dates(touched.select("date").union(touched.select("previous")))
+    reports = store.read_current(spark, needed)
+    before = reports.select(*COUNTY, F.col("date").alias("previous"), F.col("cases").alias("_cases"), F.col("deaths").alias("_deaths"))
+    fresh = touched.join(reports, [*COUNTY, "date"]).join(before, [*COUNTY, "previous"], "left").select(
+        "date", *COUNTY, "fips", (F.col("cases") - F.col("_cases")).alias("new_cases"), (F.col("deaths") - F.col("_deaths")).alias("new_deaths")
     )
-    previous = older.groupBy(*county).agg(F.max(F.struct(*schemas.COUNTY_REPORT_COLUMNS)).alias("_r")).select("_r.*")
-    rows = span.unionByName(previous.select(*schemas.COUNTY_REPORT_COLUMNS))
-    inc = with_increments(rows, {"new_cases": "cases", "new_deaths": "deaths"}, county)
-    fresh = inc.filter(F.col("date") >= start).select(*INCREMENT_COLUMNS)
-    tables.overwrite_partitions(fresh.hint("rebalance", "date"), store.increments, ["date"])
+    kept = store.read_increments(spark, dates).join(touched, [*COUNTY, "date"], "left_anti")
+    versions.commit(kept.unionByName(fresh).hint("rebalance", "date"), store.increments, "date", dates)
+    return dates
+
+
+def absorb(spark: SparkSession, store: CountyStore, batch: DataFrame, outputs: tuple[str, ...]) -> None:
+    """Bring the current table and the ``outputs`` up to date with a batch of arrivals."""
+    merge_county_reports(spark, store.current, batch)
+    if "rollup" in outputs:
+        refresh_rollup(spark, store, tables.touched_dates(batch))
+    if "increments" in outputs:
+        refresh_increments(spark, store, batch)
 
 
 def start_county_stream(
@@ -128,17 +125,13 @@ def start_county_stream(
     the query keeps polling the source folder.
     """
     store = CountyStore(store_root)
+    scratch_root(spark)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            if batch.isEmpty():
-                return
-            dates = absorb_batch(spark, store, batch)
-            if "rollup" in outputs:
-                refresh_rollup(spark, store, dates)
-            if "increments" in outputs and dates:
-                refresh_increments(spark, store, dates[0])
+            if not batch.isEmpty():
+                absorb(spark, store, batch, outputs)
         finally:
             batch.unpersist()
 
