@@ -169,3 +169,20 @@ def county_source_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which sources know each county code, and under which names."""
     feeds = Feeds(spark, folder)
     return coverage.county_source_coverage(feeds.counties, feeds.population, feeds.employment, feeds.gdp, feeds.elections)
+
+
+def county_outbreaks(spark: SparkSession, folder: str, threshold: float = 100, gap: int = 14) -> DataFrame:
+    """Every period in which a county's weekly new cases per inhabitant stayed high, with its length, peak and size."""
+    feeds = Feeds(spark, folder)
+    return outlook.county_outbreaks(feeds.counties, feeds.population, threshold, gap)
+
+
+def reporting_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete each day's county totals were after waiting some days, to know when a day can be trusted."""
+    return plan.reporting_delays(_counties(spark, folder))
+
+
+def place_codeless_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases reported without a county code, placed in the counties of their state."""
+    feeds = Feeds(spark, folder)
+    return plan.place_codeless_cases(feeds.counties, feeds.population)

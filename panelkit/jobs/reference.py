@@ -55,6 +55,9 @@ JOB_SQL: dict[str, tuple[str, dict]] = {
     "state_county_reconciliation": ("state_county_reconciliation", {}),
     "county_incidence": ("county_incidence", {"start": SAMPLE.range_start, "end": SAMPLE.range_end}),
     "county_source_coverage": ("county_source_coverage", {}),
+    "county_outbreaks": ("county_outbreaks", {"threshold": 100, "gap": 14}),
+    "reporting_delays": ("reporting_delays", {}),
+    "place_codeless_cases": ("place_codeless_cases", {}),
     "region_trend": ("region_trend", _FIRST_REGION),
     "region_trend_by_fips": ("region_trend_by_fips", _FIRST_REGION),
     "region_trend_by_county": ("region_trend_by_county",

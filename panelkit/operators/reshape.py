@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions.dates import DateLike, as_date
+from panelkit.functions.dates import DateLike, as_date, days_before
+from panelkit.operators.filters import in_range
 
 
 def recent_crosstab(
@@ -21,14 +22,14 @@ def recent_crosstab(
 ) -> DataFrame:
     """One row per ``row_cols`` with columns ``c0 .. c<days>``: ``ck`` is ``value`` on ``as_of - k``.
 
-    Only rows dated ``as_of - days`` to ``as_of`` count; an entity with none has no row and a
+    Only rows dated ``as_of - days`` to ``as_of`` count, a plain range that reaches the scan; an entity with none has no row and a
     missing cell is NULL.  The columns are fixed by ``days``, so no pass over the data is
     needed to find them, and the reshape is one hash aggregation (partial on the map side)
     of conditional ``max`` per cell.  A cell that would hold two values fails the query
     rather than silently picking one.
     """
     offset = F.datediff(as_date(as_of), F.col(date_col))
-    recent = df.filter(offset.between(0, days)).select(*row_cols, offset.alias("_k"), F.col(value).alias("_v"))
+    recent = df.filter(in_range(date_col, days_before(as_of, days), as_of)).select(*row_cols, offset.alias("_k"), F.col(value).alias("_v"))
     cells = []
     for k in range(days + 1):
         hit = F.col("_k") == k

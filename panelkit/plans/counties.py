@@ -8,10 +8,13 @@ each task holds whole county series whose length the calendar bounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions import DateLike, as_date, growth_pct_smoothed, time_bucket
+from panelkit.functions import DateLike, as_date, growth_pct_smoothed, percent_of, time_bucket
 from panelkit.operators.current import ARRIVAL_ORDER, current_county_reports, current_county_series, current_state_reports
 from panelkit.operators.reshape import top_k
 from panelkit.operators.series import moving_average, with_increments, with_previous
@@ -142,10 +145,74 @@ def county_history(counties: DataFrame, state: str) -> DataFrame:
 
 
 def latest_county_rows(counties: DataFrame, k: int = 25) -> DataFrame:
-    """Load check: the newest ``k`` current reports by date, county descending, then state."""
+    """Load check: the newest ``k`` current reports by date, county descending, then state.
+
+    Only the newest days are read: first one, then twice as many while they hold fewer than ``k`` reports.
+    """
     order = [F.col("date").desc(), F.col("county").desc(), F.col("state").asc()]
-    current = current_county_reports(counties).drop("loaded_at")
-    return top_k(current, k, order, rank_col=None)
+    first, last = counties.agg(F.min("date"), F.max("date")).first()
+    days, current = 1, current_county_reports(counties)
+    while last is not None and days <= (last - first).days:
+        recent = current.filter(F.col("date") > F.lit(last - dt.timedelta(days=days)))
+        if recent.limit(k).count() == k:
+            current = recent
+            break
+        days *= 2
+    return top_k(current.drop("loaded_at"), k, order, rank_col=None)
+
+
+def reporting_delays(counties: DataFrame, waits: Sequence[int] = (1, 2, 3, 7, 14, 30)) -> DataFrame:
+    """How complete each date's county totals were after waiting some days, compared with all that has arrived since.
+
+    What was known after each wait and what is known now are chosen in one aggregation per report, so the feed is
+    shuffled once.  Waits that end after the last arrival's day are left out.  Days are those of UTC.
+    """
+    last = counties.agg(F.max(F.unix_seconds("loaded_at"))).first()[0]
+    pick = F.struct("loaded_at", "cases")
+
+    def arrived(wait: int) -> Column:
+        return F.unix_seconds("loaded_at") < (F.unix_date("date") + wait + 1) * 86400
+
+    reports = counties.groupBy("date", "state", "county").agg(
+        F.max(pick)["cases"].alias("final"), *(F.max(F.when(arrived(w), pick)).alias(f"known{w}") for w in waits)
+    )
+    daily = reports.groupBy("date").agg(
+        F.count("*").alias("reports_final"), F.coalesce(F.sum("final"), F.lit(0)).alias("cases_final"),
+        *(F.struct(
+            F.lit(w).alias("wait_days"), F.count(f"known{w}").alias("reports_known"), F.coalesce(F.sum(f"known{w}.cases"), F.lit(0)).alias("cases_known")
+        ).alias(f"wait{w}") for w in waits),
+    )
+    rows = daily.select("date", "reports_final", "cases_final", F.inline(F.array(*(f"wait{w}" for w in waits))))
+    ended = F.unix_date("date") + F.col("wait_days") <= F.lit((last or 0) // 86400)
+    return rows.filter(ended).select(
+        "date", "wait_days", "reports_known", "reports_final", "cases_known", "cases_final", percent_of("cases_known", "cases_final").alias("percentage")
+    )
+
+
+def place_codeless_cases(counties: DataFrame, population: DataFrame) -> DataFrame:
+    """Cases and deaths per date and county code, with codeless reports spread over the counties of their state.
+
+    A report without a code is shared out by population, so that totals over codes add up to the nation.  Where a
+    state has no population, its share stays with the date's row without a code.
+    """
+    current = current_county_reports(counties)
+    own = current.filter(F.col("fips").isNotNull()).groupBy("date", "fips").agg(
+        F.coalesce(F.sum("cases"), F.lit(0)).alias("reported_cases"), F.coalesce(F.sum("deaths"), F.lit(0)).alias("reported_deaths")
+    )
+    spread = current.filter(F.col("fips").isNull()).groupBy("date", "state").agg(
+        F.coalesce(F.sum("cases"), F.lit(0)).alias("cases"), F.coalesce(F.sum("deaths"), F.lit(0)).alias("deaths")
+    )
+    weights = population.groupBy("state", "fips").agg(F.sum("population2019").alias("people"))
+    whole = weights.groupBy("state").agg(F.sum("people").alias("all")).filter(F.col("all") != 0)
+    weights = weights.join(whole, "state").select("state", "fips", (F.col("people") / F.col("all")).alias("weight"))
+    shares = spread.join(weights, "state", "left").withColumn("weight", F.coalesce("weight", F.lit(1.0)))
+    placed = shares.groupBy("date", "fips").agg(
+        F.sum(F.col("cases") * F.col("weight")).alias("placed_cases"), F.sum(F.col("deaths") * F.col("weight")).alias("placed_deaths")
+    ).filter("placed_cases != 0 or placed_deaths != 0")
+    stacked = own.unionByName(placed, allowMissingColumns=True).groupBy("date", "fips")
+    return stacked.agg(*(F.coalesce(F.sum(c), F.lit(0).cast(kind)).alias(c) for c, kind in (
+        ("reported_cases", "bigint"), ("reported_deaths", "bigint"), ("placed_cases", "double"), ("placed_deaths", "double")
+    )))
 
 
 def state_county_reconciliation(states: DataFrame, counties: DataFrame) -> DataFrame:

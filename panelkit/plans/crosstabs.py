@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from panelkit.functions import DateLike
 from panelkit.operators.current import current_state_reports
 from panelkit.operators.filters import trailing_days
-from panelkit.operators.reshape import newest_cell_order, recent_crosstab, union_labelled
-from panelkit.plans.regions import region_daily
+from panelkit.operators.reshape import newest_cell_order, recent_crosstab
+from panelkit.plans.regions import regions_daily
 from panelkit.plans.states import state_growth_rows
 from panelkit.presets import Region
 
@@ -24,9 +24,7 @@ DAYS = 10
 
 def region_cases_crosstab(counties: DataFrame, regions: Sequence[Region], as_of: DateLike) -> DataFrame:
     """Regions' daily ``total_cases`` side by side, rows by label descending."""
-    parts = [(r.label, region_daily(counties, r.state, r.counties).select("date", "total_cases")) for r in regions]
-    stacked = union_labelled(parts, "region")
-    return recent_crosstab(stacked, ["region"], "total_cases", as_of, DAYS).orderBy(F.col("region").desc())
+    return recent_crosstab(regions_daily(counties, regions), ["region"], "total_cases", as_of, DAYS).orderBy(F.col("region").desc())
 
 
 def _recent_states(states: DataFrame, as_of: DateLike) -> DataFrame:

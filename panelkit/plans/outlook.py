@@ -52,6 +52,30 @@ def county_incidence(counties: DataFrame, population: DataFrame, start: DateLike
     )
 
 
+def county_outbreaks(counties: DataFrame, population: DataFrame, threshold: float = 100, gap: int = 14) -> DataFrame:
+    """Every period in which a county's weekly new cases per 100,000 inhabitants stayed at ``threshold`` or above.
+
+    Days below it part two outbreaks once the hot days around them lie more than ``gap`` days apart.  A county's
+    inhabitants are those of the code in its latest report that has one; counties without any are left out.
+    """
+    last = F.lit(counties.agg(F.max("date")).first()[0]).cast("date")
+    county = Window.partitionBy(*COUNTY)
+    code = F.max(F.when(F.col("fips").isNotNull(), F.struct("date", "fips"))).over(county)["fips"]
+    held = spans(current_county_series(counties)).withColumn("code", code)
+    daily = held.select(*COUNTY, "code", "cases", F.explode(F.sequence("date", F.coalesce("until", last))).alias("day"))
+    inhabitants = population.groupBy(F.col("fips").alias("code")).agg(F.max("population2019").alias("inhabitants")).filter("inhabitants != 0")
+    by_day = county.orderBy("day")
+    weekly = daily.withColumn("week", F.col("cases") - F.lag("cases", 7).over(by_day)).filter(F.col("week").isNotNull())
+    hot = weekly.join(inhabitants, "code").withColumn("incidence", ratio(F.lit(100000) * F.col("week"), "inhabitants")).filter(F.col("incidence") >= threshold)
+    begins = F.coalesce(F.datediff("day", F.lag("day").over(by_day)) > gap, F.lit(True))
+    outbreak = hot.withColumn("begins", begins.cast("int")).withColumn("outbreak", F.sum("begins").over(by_day))
+    return outbreak.groupBy(*COUNTY, "outbreak").agg(
+        F.min("day").alias("start_date"), F.max("day").alias("end_date"),
+        F.min_by("day", F.struct(-F.col("incidence"), "day")).alias("peak_date"), F.max("incidence").alias("peak_incidence"),
+        (F.max_by("cases", "day") - F.min_by(F.col("cases") - F.col("week"), "day")).alias("new_cases"),
+    ).drop("outbreak")
+
+
 def default_origins(latest: dt.date, start: dt.date = dt.date(2020, 6, 1)) -> list[dt.date]:
     """The first of each month from ``start`` to the latest report, and the day of that report."""
     months = range(start.year * 12 + start.month - 1, latest.year * 12 + latest.month)

@@ -8,12 +8,15 @@ Parquet scan and only the region's rows are shuffled.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.operators.current import current_county_reports
 from panelkit.operators.filters import keep_pairs, members
+from panelkit.presets import Region
 
 
 def _totals() -> list:
@@ -30,6 +33,14 @@ def region_daily(counties: DataFrame, state: str, names: Sequence[str]) -> DataF
     return region_reports(counties, state, names).groupBy("date").agg(*_totals())
 
 
+def regions_daily(counties: DataFrame, regions: Sequence[Region]) -> DataFrame:
+    """``region``, ``date`` and ``total_cases`` of several regions from one scan; a county in two regions counts in both."""
+    inside = {r.label: members(r.state, r.counties) for r in regions}
+    current = current_county_reports(counties.filter(reduce(or_, inside.values())))
+    labels = F.array_compact(F.array(*(F.when(own, F.lit(label)) for label, own in inside.items())))
+    return current.select("date", F.explode(labels).alias("region"), "cases").groupBy("region", "date").agg(F.sum("cases").alias("total_cases"))
+
+
 def region_trend(counties: DataFrame, state: str, names: Sequence[str]) -> DataFrame:
     """Daily totals of a region, newest first."""
     return region_daily(counties, state, names).orderBy(F.col("date").desc())

@@ -28,9 +28,21 @@ def test_cohort_is_a_semi_join(spark, data_dir):
     assert "LeftSemi" in text
 
 
-def test_current_report_combines_before_the_shuffle(spark, data_dir):
-    text = plan_text(job("county_new_cases")(spark, os.path.join(data_dir, "sf0.001")))
-    assert "partial_max" in text
+def test_current_reports_combine_before_the_shuffle(spark, data_dir):
+    lines = plan_text(job("states_from_counties")(spark, os.path.join(data_dir, "sf0.001"))).splitlines()
+    shuffle = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(date" in line)
+    assert any("partial_max" in line for line in lines[shuffle:])  # what is below runs first
+
+
+def test_region_crosstab_scans_its_days_once(spark, data_dir):
+    df = job("region_cases_crosstab")(spark, os.path.join(data_dir, "sf0.001"))
+    *_, above_scan, scan = df._jdf.queryExecution().optimizedPlan().toString().strip().splitlines()
+    assert "Relation" in scan and ">= 2022-12-22" in above_scan and plan_text(df).count("FileScan") == 1
+
+
+def test_latest_rows_read_only_the_newest_days(spark, data_dir):
+    text = plan_text(job("latest_county_rows")(spark, os.path.join(data_dir, "sf0.001")))
+    assert "GreaterThan(date,2022-12-" in text
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
