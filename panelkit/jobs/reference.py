@@ -95,6 +95,7 @@ JOB_SQL: dict[str, tuple[str, dict]] = {
     "cohort_population": ("cohort_population", _COHORT),
     "county_profile": ("county_profile", {"as_of": SAMPLE.as_of, "year": SAMPLE.year}),
     "county_flips": ("county_flips", {}),
+    "reload_all": ("reload_all", {}),
     "refresh_counties": ("refresh_counties", {}),
     "refresh_states": ("refresh_states", {}),
     "refresh_world": ("refresh_world", {}),

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.plans import tables as plan
+from panelkit.plans import reload, tables as plan
 from panelkit.presets import SAMPLE
 from panelkit.session import new_scratch_folder
 from panelkit.sources.feeds import feed_path, read_feed
@@ -21,18 +21,27 @@ def _store(spark: SparkSession, store: str | None, name: str) -> str:
     return store or new_scratch_folder(spark, f"table-{name}")
 
 
+def _cohorts() -> list[tuple[str, str, int]]:
+    return [(label, candidate, SAMPLE.year) for label, candidate in
+            zip(SAMPLE.cohort_labels, (SAMPLE.candidate, SAMPLE.other_candidate), strict=True)]
+
+
+def reload_all(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Reload every stored table from its source in one run, all or nothing, and report what was loaded."""
+    return reload.reload_all(spark, folder, _store(spark, root, "release"), (*SAMPLE.regions, SAMPLE.city_region),
+                             SAMPLE.watchlist, _cohorts())
+
+
 def refresh_counties(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Rebuild the stored county table from the report feed, one current report per key.
 
     Also rebuilds the named region, watchlist and cohort views and the state rollup.
     """
     store = _store(spark, store, "counties")
-    cohorts = [(label, cand, SAMPLE.year) for label, cand in
-               zip(SAMPLE.cohort_labels, (SAMPLE.candidate, SAMPLE.other_candidate))]
     return plan.refresh_county_table(
         spark, feed_path(folder, "counties"), store,
         regions=(*SAMPLE.regions, SAMPLE.city_region), watchlist=SAMPLE.watchlist,
-        cohorts=cohorts, elections=read_feed(spark, folder, "elections"),
+        cohorts=_cohorts(), elections=read_feed(spark, folder, "elections"),
         rollup_store=f"{store}.state_rollup",
     )
 

@@ -65,6 +65,15 @@ def store_county_table(spark: SparkSession, arrivals: DataFrame, store: str,
     """
     versions.commit(_laid_out_by_date(current_county_reports(arrivals), "date", "county"), store, "date")
     stored = read_stored(spark, store, schemas.COUNTIES)
+    define_county_views(stored, regions, watchlist, cohorts, elections)
+    if rollup_store:
+        materialize_state_rollup(spark, stored, rollup_store)
+    return stored
+
+
+def define_county_views(stored: DataFrame, regions: Sequence[Region] = (), watchlist: Sequence[tuple[str, str]] = (),
+                        cohorts: Sequence[tuple[str, str, int]] = (), elections: DataFrame | None = None) -> None:
+    """Name the stored county table, the regions, the watchlist and the cohorts as views of this session."""
     stored.createOrReplaceTempView("counties_current")
     for region in regions:
         region_trend_by_fips(stored, region.state, region.counties).createOrReplaceTempView(
@@ -75,9 +84,6 @@ def store_county_table(spark: SparkSession, arrivals: DataFrame, store: str,
     if elections is not None:
         for label, candidate, year in cohorts:
             counties_won_by(elections, candidate, year).createOrReplaceTempView(f"counties_won_by_{label}")
-    if rollup_store:
-        materialize_state_rollup(spark, stored, rollup_store)
-    return stored
 
 
 def refresh_state_table(spark: SparkSession, feed: str, store: str) -> DataFrame:

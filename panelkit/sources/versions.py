@@ -50,7 +50,8 @@ def latest(spark: SparkSession, store: str) -> tuple[int, dict[str, str]]:
     return max(found), json.loads(text)
 
 
-def _publish(spark: SparkSession, store: str, number: int, partitions: dict[str, str], run: str) -> None:
+def publish(spark: SparkSession, store: str, number: int, partitions: dict[str, str], run: str) -> None:
+    """Make ``partitions`` the version ``number`` of what ``store`` holds, by one rename; refuse if that version exists."""
     fs, draft = _fs(spark, f"{store}/{POINTERS}/.{run}")
     out = fs.create(draft, False)
     try:
@@ -83,7 +84,7 @@ def commit(df: DataFrame, store: str, column: str, replaced: Iterable | None = N
     kept = {name: own for name, own in partitions.items() if name not in gone}
     if clash := set(kept) & set(written):
         raise ValueError(f"{store}: rows for partitions that were not to be replaced: {sorted(clash)[:5]}")
-    _publish(spark, store, number + 1, kept | dict.fromkeys(written, run), run)
+    publish(spark, store, number + 1, kept | dict.fromkeys(written, run), run)
     return number + 1
 
 

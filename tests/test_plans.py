@@ -51,7 +51,7 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 
 
 @pytest.mark.parametrize("name", [n for n in JOB_SQL if n not in {
-    "state_rollup_stream", "county_increments_stream", "refresh_counties", "refresh_states", "layout_counties",
+    "state_rollup_stream", "county_increments_stream", "reload_all", "refresh_counties", "refresh_states", "layout_counties",
     "upsert_county_reports", "state_rollup_materialize", "state_rollup_refresh", "export_elections_csv",
     "refresh_world", "load_elections", "load_gdp", "load_employment", "load_population"}])
 def test_no_python_evaluation(spark, data_dir, name):

@@ -95,7 +95,7 @@ def test_a_stopped_merge_leaves_the_old_table_and_can_be_repeated(spark, scratch
         raise OSError("the machine went away")
 
     with monkeypatch.context() as broken:
-        broken.setattr(versions, "_publish", stops)
+        broken.setattr(versions, "publish", stops)
         with pytest.raises(OSError):
             plan.merge_county_reports(spark, store, batch)
     assert sorted(plan.read_stored(spark, store, schemas.COUNTIES).collect()) == before
@@ -117,7 +117,7 @@ def test_the_second_of_two_concurrent_commits_is_refused(spark, scratch):
     store = f"{scratch}/table"
     versions.commit(spark.createDataFrame([("s", D(2020, 4, 1), 1, 0)], schemas.STATE_ROLLUP), store, "day")
     with pytest.raises(versions.ConcurrentCommit):
-        versions._publish(spark, store, 1, {}, "other")
+        versions.publish(spark, store, 1, {}, "other")
 
 
 def test_a_feed_with_one_changed_file_is_rejected(spark, scratch):

@@ -58,7 +58,7 @@ def test_a_late_row_rewrites_its_own_date_and_the_next_report(spark, scratch, ba
 
 
 def test_a_batch_cut_short_is_made_good_by_repeating_it(spark, scratch, batches, monkeypatch):
-    store, publish = CountyStore(scratch), versions._publish
+    store, publish = CountyStore(scratch), versions.publish
     absorb(spark, store, batches[0], BOTH)
     for stop in range(4):
         calls = iter(range(9))
@@ -69,7 +69,7 @@ def test_a_batch_cut_short_is_made_good_by_repeating_it(spark, scratch, batches,
             publish(*args)
 
         with monkeypatch.context() as broken:
-            broken.setattr(versions, "_publish", stops)
+            broken.setattr(versions, "publish", stops)
             with pytest.raises(OSError):
                 absorb(spark, store, batches[2], BOTH)
     absorb(spark, store, batches[2], BOTH)
