@@ -1,4 +1,4 @@
-"""Stored tables: staged replacement, partition rewrites, layouts and named views.
+"""Stored tables: staged replacement, touched dates, layouts and named views.
 
 A table is a folder of Parquet files.  Replacing it never exposes a half-written table:
 the new contents are written completely to a staging folder next to it, and only then
@@ -86,20 +86,6 @@ def replace_table(
     return kept
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Rewrite only the partitions present in ``df`` (dynamic partition overwrite).
-
-    ``df`` must not read ``path`` itself; callers compute the new partitions from an
-    immutable source or cut lineage first.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
 def touched_dates(batch: DataFrame, date_col: str = "date") -> list[dt.date]:
     """The distinct non-NULL dates of a batch, oldest first.
 
