@@ -186,3 +186,14 @@ def place_codeless_cases(spark: SparkSession, folder: str) -> DataFrame:
     """Cases reported without a county code, placed in the counties of their state."""
     feeds = Feeds(spark, folder)
     return plan.place_codeless_cases(feeds.counties, feeds.population)
+
+
+def cohort_lag(spark: SparkSession, folder: str, year: int = SAMPLE.year) -> DataFrame:
+    """How many days each candidate's counties trail or lead another candidate's in total cases and deaths."""
+    feeds = Feeds(spark, folder)
+    return cohorts.cohort_lag(feeds.counties, feeds.elections, year)
+
+
+def allocate_tests(spark: SparkSession, folder: str, tests: int = 1_000_000, as_of: dt.date | None = None) -> DataFrame:
+    """A fixed number of test kits shared out among all counties in proportion to their recent new cases."""
+    return plan.allocate_tests(_counties(spark, folder), tests, as_of)

@@ -58,6 +58,8 @@ JOB_SQL: dict[str, tuple[str, dict]] = {
     "county_outbreaks": ("county_outbreaks", {"threshold": 100, "gap": 14}),
     "reporting_delays": ("reporting_delays", {}),
     "place_codeless_cases": ("place_codeless_cases", {}),
+    "allocate_tests": ("allocate_tests", {"tests": 1_000_000}),
+    "cohort_lag": ("cohort_lag", {"year": SAMPLE.year}),
     "region_trend": ("region_trend", _FIRST_REGION),
     "region_trend_by_fips": ("region_trend_by_fips", _FIRST_REGION),
     "region_trend_by_county": ("region_trend_by_county",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.dates import DateLike, as_date, days_before
 from panelkit.operators.filters import in_range
+from panelkit.session import scratch_root
 
 
 def recent_crosstab(
@@ -67,6 +68,20 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str | None =
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def numbered(df: DataFrame, order: Sequence[Column], column: str = "rank") -> DataFrame:
+    """Every row with its 1-based place in ``order`` (which should be total).
+
+    Spark sorts into ranges, one a task, and each range starts where the sizes of those before it end; no task sees all rows.
+    The sorted rows are checkpointed, so that both steps see the same ranges.
+    """
+    scratch_root(df.sparkSession)
+    at = df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()).withColumn("_range", F.shiftright("_at", 33)).checkpoint()
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = at.groupBy("_range").agg(F.count("*").alias("_size")).select("_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
+    place = F.col("_start") + F.col("_at").bitwiseAND((1 << 33) - 1) + 1
+    return at.join(F.broadcast(starts), "_range").withColumn(column, place).drop("_at", "_range", "_start")
+
+
 def union_labelled(parts: Sequence[tuple[str, DataFrame]], label_col: str) -> DataFrame:
     """Stack results, each with a constant label column; duplicates are kept."""
     labelled = [df.withColumn(label_col, F.lit(label)) for label, df in parts]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions import DateLike, percent_of, ratio
@@ -57,6 +57,27 @@ def winner_cohort_trends(counties: DataFrame, elections: DataFrame, year: int =
     return joined.groupBy("winner", "date").agg(*_totals()).orderBy("winner", F.col("date").desc())
 
 
+def cohort_lag(counties: DataFrame, elections: DataFrame, year: int = 2016) -> DataFrame:
+    """How many days each winner's cohort trails (positive) or leads (negative) every other one in total cases and deaths.
+
+    A total puts a question to each other cohort: when did you first have as many?  Questions and the other's own totals are
+    sorted together, highest first, so the answer is the earliest date among the totals up to there and no date is
+    compared with every other.  A sorted group holds one row per winner and day.  A cohort that never got that far gives NULL.
+    """
+    winners = winner_assignment(elections, year).agg(F.collect_set("winner").alias("others"))
+    totals = winner_cohort_trends(counties, elections, year).select("winner", "date", F.inline(F.array(
+        F.struct(F.lit("cases").alias("measure"), F.col("total_cases").alias("total")),
+        F.struct(F.lit("deaths").alias("measure"), F.col("total_deaths").alias("total")),
+    )))
+    asked = with_scalar(totals, winners).select("winner", "measure", "date", "total", F.explode("others").alias("other"))
+    as_many = Window.partitionBy("other", "measure").orderBy(F.col("total").desc())
+    reached = F.min(F.when(F.col("winner") == F.col("other"), F.col("date"))).over(as_many)
+    answered = asked.withColumn("reached_on", reached).filter((F.col("winner") != F.col("other")) & (F.col("total") > 0))
+    return answered.select(
+        "winner", "other", "measure", "date", "total", "reached_on", F.datediff("date", "reached_on").alias("lag_days")
+    )
+
+
 def cohort_share_of_cases(counties: DataFrame, elections: DataFrame, year: int = 2016) -> DataFrame:
     """Each winner cohort's daily cases as a percentage of the nation's, all cohorts at once.
 

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions import DateLike, as_date, growth_pct_smoothed, percent_of, time_bucket
+from panelkit.operators.cohorts import with_scalar
 from panelkit.operators.current import ARRIVAL_ORDER, current_county_reports, current_county_series, current_state_reports
-from panelkit.operators.reshape import top_k
+from panelkit.operators.reshape import numbered, top_k
 from panelkit.operators.series import moving_average, with_increments, with_previous
 
 COUNTY = ["state", "county"]
@@ -215,6 +216,33 @@ def place_codeless_cases(counties: DataFrame, population: DataFrame) -> DataFram
     )))
 
 
+def allocate_tests(counties: DataFrame, tests: int = 1_000_000, as_of: DateLike = None) -> DataFrame:
+    """Share out ``tests`` kits among the counties in proportion to their new cases of the last seven days.
+
+    Each county gets its quota rounded down; the kits left over go to the largest remainders, then to more new cases, then by
+    name.  Remainders are whole numbers of a common denominator, so the comparison is exact.  Both totals that a county's new
+    cases need come from one aggregation, which combines before its shuffle.  Without ``as_of``, the latest report counts.  Nobody gets
+    a kit where there are no new cases.
+    """
+    day = F.lit(counties.agg(F.max("date")).first()[0]).cast("date") if as_of is None else as_date(as_of)
+    report = F.struct("date", *ARRIVAL_ORDER, "fips")
+    known = counties.filter((F.col("date") <= day) & ~F.col("county").eqNullSafe("Unknown")).groupBy(*COUNTY).agg(
+        F.max(report).alias("now"), F.max(F.when(F.col("date") <= F.date_sub(day, 7), report)).alias("before")
+    )
+    rise = F.coalesce("now.cases", F.lit(0)) - F.coalesce("before.cases", F.lit(0))
+    new = known.select(*COUNTY, "now.fips", F.greatest(rise, F.lit(0)).alias("new_cases_7d")).checkpoint()
+    share = F.lit(tests).cast("decimal(19,0)") * F.col("new_cases_7d").cast("decimal(19,0)")
+    whole = F.col("_all").cast("decimal(38,0)")
+    quota = with_scalar(new, new.agg(F.sum("new_cases_7d").alias("_all"))).select(
+        *new.columns, F.when(whole > 0, (share - share % whole) / whole).otherwise(0).cast("long").alias("_floor"),
+        F.when(whole > 0, share % whole).otherwise(0).alias("_rest"),
+    )
+    ranked = numbered(quota, [F.col("_rest").desc(), F.col("new_cases_7d").desc(), *COUNTY], "_place")
+    left = ranked.agg((F.lit(tests) - F.sum("_floor")).alias("_left"), F.max("new_cases_7d").alias("_most"))
+    extra = ((F.col("_place") <= F.col("_left")) & (F.col("_most") > 0)).cast("long")
+    return with_scalar(ranked, left).select(*new.columns, (F.col("_floor") + extra).alias("tests"))
+
+
 def state_county_reconciliation(states: DataFrame, counties: DataFrame) -> DataFrame:
     """The state feed beside the sum of its county reports, per (date, state), with the gap.
 

@@ -52,7 +52,7 @@ def latest(spark: SparkSession, store: str) -> tuple[int, dict[str, str]]:
 
 def publish(spark: SparkSession, store: str, number: int, partitions: dict[str, str], run: str) -> None:
     """Make ``partitions`` the version ``number`` of what ``store`` holds, by one rename; refuse if that version exists."""
-    fs, draft = _fs(spark, f"{store}/{POINTERS}/.{run}")
+    fs, draft = _fs(spark, f"{store}/{POINTERS}/.{run}-{number}")
     out = fs.create(draft, False)
     try:
         out.write(bytearray(json.dumps(partitions, sort_keys=True).encode()))
@@ -68,11 +68,12 @@ def folder_of(column: str, value) -> str:
     return f"{column}={EMPTY if value is None else value}"
 
 
-def commit(df: DataFrame, store: str, column: str, replaced: Iterable | None = None) -> int:
+def commit(df: DataFrame, store: str, column: str, replaced: Iterable | None = None, beside_others: bool = False) -> int:
     """Write ``df``, partitioned by ``column``, as part of the table's next version; return its number.
 
     ``replaced`` lists the values whose rows ``df`` replaces: those without a row in ``df`` disappear, all others
-    keep their rows.  Without it, ``df`` is the whole new table.  ``df`` may read the table itself.
+    keep their rows.  Without it, ``df`` is the whole new table.  ``df`` may read the table itself.  With ``beside_others``, runs
+    that changed other partitions meanwhile are no conflict; use it where ``df`` depends on the replaced ones alone.
     """
     spark, store, run = df.sparkSession, store.rstrip("/"), uuid.uuid4().hex[:12]
     number, partitions = latest(spark, store)
@@ -81,11 +82,18 @@ def commit(df: DataFrame, store: str, column: str, replaced: Iterable | None = N
     df.withColumn("version", F.lit(run)).write.mode("append").partitionBy(column, "version").parquet(store)
     written = [p.rsplit("/", 2)[1] for p in _names(spark, f"{store}/{column}=*/version={run}")]
     gone = set(partitions) if replaced is None else {folder_of(column, v) for v in replaced}
-    kept = {name: own for name, own in partitions.items() if name not in gone}
-    if clash := set(kept) & set(written):
+    if clash := (set(partitions) - gone) & set(written):
         raise ValueError(f"{store}: rows for partitions that were not to be replaced: {sorted(clash)[:5]}")
-    publish(spark, store, number + 1, kept | dict.fromkeys(written, run), run)
-    return number + 1
+    while True:
+        kept = {name: own for name, own in partitions.items() if name not in gone}
+        try:
+            publish(spark, store, number + 1, kept | dict.fromkeys(written, run), run)
+            return number + 1
+        except ConcurrentCommit:
+            number, now = latest(spark, store)
+            if not beside_others or any(now.get(name) != partitions.get(name) for name in gone | set(written)):
+                raise
+            partitions = now
 
 
 def is_versioned(spark: SparkSession, store: str) -> bool:

@@ -20,6 +20,7 @@ it touches, whatever arrived for them before.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from panelkit import schemas
 from panelkit.plans.counties import states_from_counties
 from panelkit.plans.tables import merge_county_reports, read_rollup
 from panelkit.session import scratch_root
-from panelkit.sources import tables, versions
+from panelkit.sources import arrivals, tables, versions
 
 COUNTY = ["state", "county"]
 INDEX_BUCKETS = 64  # parts of the index of report dates; a batch rewrites those that hold its counties
@@ -119,27 +120,51 @@ def start_county_stream(
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the streaming query that keeps ``outputs`` ("rollup", "increments") current.
+    """Start the streaming query that keeps ``outputs`` ("rollup", "increments") current from a folder of files.
 
     ``available_now`` processes every file present and stops (a scheduled run); otherwise
     the query keeps polling the source folder.
     """
-    store = CountyStore(store_root)
+    stream = (
+        spark.readStream.schema(schemas.COUNTIES)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(source)
+    )
+    return _start(stream, lambda batch: batch, store_root, checkpoint, outputs, available_now)
+
+
+def start_arrival_stream(
+    spark: SparkSession,
+    log: str,
+    store_root: str,
+    checkpoint: str,
+    outputs: tuple[str, ...] = ("rollup",),
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Like :func:`start_county_stream`, from a log of arrivals (:mod:`panelkit.sources.arrivals`) whose files may be merged at any time."""
+    spark.dataSource.register(arrivals.BatchNumbers)
+
+    def rows(numbers: DataFrame) -> DataFrame:
+        first, last = numbers.agg(F.min("batch"), F.max("batch")).first()
+        return arrivals.read_batches(spark, log, schemas.COUNTIES, (first or 1) - 1, last or 0)
+
+    return _start(spark.readStream.format("arrival_batches").load(log), rows, store_root, checkpoint, outputs, available_now)
+
+
+def _start(stream: DataFrame, rows: Callable[[DataFrame], DataFrame], store_root: str, checkpoint: str, outputs: tuple[str, ...],
+           available_now: bool) -> StreamingQuery:
+    """Absorb the county reports that ``rows`` finds for each micro-batch."""
+    spark, store = stream.sparkSession, CountyStore(store_root)
     scratch_root(spark)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = rows(batch).persist()
         try:
             if not batch.isEmpty():
                 absorb(spark, store, batch, outputs)
         finally:
             batch.unpersist()
 
-    stream = (
-        spark.readStream.schema(schemas.COUNTIES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

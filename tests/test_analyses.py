@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from panelkit import schemas
-from panelkit.plans import counties, crosstabs, world
+from panelkit.plans import cohorts, counties, crosstabs, world
 from panelkit.sources.cleaning import typed_gdp
 
 D = dt.date
@@ -50,3 +50,32 @@ def test_provinces_of_one_name_stay_apart_and_growth_is_smoothed(spark):
     rows = {(r.time.day, r.country, r.province): (r.cases, r.daily_change, r.rate_of_change) for r in world.country_growth(spark.createDataFrame(feed + feed[:1], schemas.WORLD)).collect()}
     assert rows[2, "A", "North"] == (6, 4, 133) and rows[2, "A", "South"] == (3, 3, 300) and rows[2, "B", "North"] == (5, -5, -45)
     assert rows[2, "A", None] == (10, 7, 175) and rows[1, "B", None] == (10, None, None) and len(rows) == 10
+
+
+def test_kits_left_over_go_to_the_largest_remainders(spark):
+    def report(county, day, cases, loaded=LOADED):
+        return (D(2020, 5, day), county, "S", day, cases, 0, loaded)
+
+    feed = spark.createDataFrame([
+        report("a", 10, 5), report("a", 20, 8), report("b", 13, 7), report("b", 19, 10), report("c", 20, 1), report("falls", 1, 9),
+        report("falls", 20, 2), report("Unknown", 20, 500), report("c", 30, 900), report("a", 20, 99, dt.datetime(2020, 5, 21)),
+    ], schemas.COUNTIES)
+    shares = {n: {r.county: (r.fips, r.new_cases_7d, r.tests) for r in counties.allocate_tests(feed, n, D(2020, 5, 20)).collect()} for n in (0, 2, 9, 10)}
+    assert shares[10] == {"a": (20, 3, 4), "b": (19, 3, 4), "c": (20, 1, 2), "falls": (20, 0, 0)}  # quotas 4.29, 4.29 and 1.43
+    assert {k: v[2] for k, v in shares[9].items()} == {"a": 4, "b": 4, "c": 1, "falls": 0}
+    assert {k: v[2] for k, v in shares[2].items()} == {"a": 1, "b": 1, "c": 0, "falls": 0}
+    assert {k: v[2] for k, v in shares[0].items()} == {"a": 0, "b": 0, "c": 0, "falls": 0}
+    nobody = counties.allocate_tests(feed.filter("county = 'falls'"), 5).collect()
+    assert [r.tests for r in nobody] == [0] and counties.allocate_tests(feed.limit(0)).collect() == []
+
+
+def test_cohorts_are_compared_by_the_day_they_first_had_as_many(spark):
+    votes = [("2016", "S", "S", c, str(f), "P", who, "p", "9", "9", "1") for c, f, who in (("a", 1, "Ann"), ("b", 2, "Bob"), ("z", 9, "Zoe"))]
+    feed = [(D(2020, 5, d), c, "S", f, n, 0, LOADED) for c, f, series in (("a", 1, (0, 5, 20, 4)), ("b", 2, (3, 3, 5, 30))) for d, n in enumerate(series, 1)]
+    lags = cohorts.cohort_lag(spark.createDataFrame(feed, schemas.COUNTIES), spark.createDataFrame(votes, schemas.ELECTIONS_RAW))
+    got = {(r.winner, r.other, r.date.day): (r.total, r.reached_on and r.reached_on.day, r.lag_days) for r in lags.collect()}
+    assert {k: v for k, v in got.items() if k[1] != "Zoe"} == {
+        ("Ann", "Bob", 2): (5, 3, -1), ("Ann", "Bob", 3): (20, 4, -1), ("Ann", "Bob", 4): (4, 3, 1),
+        ("Bob", "Ann", 1): (3, 2, -1), ("Bob", "Ann", 2): (3, 2, 0), ("Bob", "Ann", 3): (5, 2, 1), ("Bob", "Ann", 4): (30, None, None),
+    }
+    assert {v[1:] for k, v in got.items() if k[1] == "Zoe"} == {(None, None)} and len(got) == 14
