@@ -20,7 +20,7 @@ def country_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def world_today_yesterday(spark: SparkSession, folder: str) -> DataFrame:
-    """The original global rate-of-change query: (date, cases) groups and the previous group."""
+    """Global cases beside the previous group's, for groups of equal (date, cases)."""
     return plan.world_today_yesterday(read_feed(spark, folder, "world"))
 
 

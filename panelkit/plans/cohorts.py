@@ -82,20 +82,17 @@ def cohort_share_of_cases(counties: DataFrame, elections: DataFrame, year: int =
     """Each winner cohort's daily cases as a percentage of the nation's, all cohorts at once.
 
     The denominator is every current county report of the day, those with no code or no
-    winner included, so the shares of one day need not add up to 100.  Both sums come
-    from the same current reports; the national side is one row per date, bounded by the
-    calendar, and is joined to the (winner, date) sums on the date.
+    winner included, so the shares of one day need not add up to 100.  The feed is read and summed once, by date
+    and set of winners (a code may belong to several); cohorts and nation are both sums over these few rows.
     """
-    current = current_county_reports(counties)
-    national = current.groupBy("date").agg(F.sum("cases").alias("national_cases"))
-    cohort = (
-        current.filter(F.col("fips").isNotNull())
-        .join(winner_assignment(elections, year), "fips")
-        .groupBy("winner", "date")
-        .agg(F.sum("cases").alias("cohort_cases"))
-    )
+    winners = winner_assignment(elections, year).groupBy("fips").agg(F.array_sort(F.collect_set("winner")).alias("winners"))
+    daily = current_county_reports(counties).join(winners, "fips", "left").groupBy("date", "winners").agg(F.sum("cases").alias("cases"))
+    # The nation's sum comes first: within one select, rows would be exploded before it.
+    daily = daily.withColumn("national_cases", F.sum("cases").over(Window.partitionBy("date")))
+    cohort = daily.select("date", "cases", "national_cases", F.explode("winners").alias("winner"))
     return (
-        cohort.join(national, "date")
+        cohort.groupBy("winner", "date")
+        .agg(F.sum("cases").alias("cohort_cases"), F.max("national_cases").alias("national_cases"))
         .select("winner", "date", "cohort_cases", "national_cases",
                 percent_of("cohort_cases", "national_cases").alias("share"))
         .orderBy("winner", F.col("date").desc())

@@ -54,7 +54,7 @@ def unemployment_rate(employment: DataFrame, cohort: DataFrame, day_col: str = "
 
     Identical repeated rows count once.  ``100 * sum(unemployed) / sum(population)``; a
     NULL ``unemployed`` is skipped in the numerator only.  The label is the date's 30-day
-    bucket, so two dates can share it (the grouping is by date, as in the original).
+    bucket, so two dates can share it (the grouping is by date).
     """
     rows = in_cohort(employment.distinct(), cohort)
     return rows.groupBy("date").agg(

@@ -133,7 +133,7 @@ def all_states_7day_avg(states: DataFrame, start: DateLike, end: DateLike) -> Da
 def state_change_7day_avg(states: DataFrame, state: str, start: DateLike, end: DateLike) -> DataFrame:
     """One state's daily case increase and its 7-report mean, as a dashboard series.
 
-    Captioned per-capita in the original dashboard, it uses no population.
+    It counts cases, not cases per inhabitant.
     """
     rows = _change_with_average(current_state_reports(states.filter(F.col("state") == F.lit(state))))
     return (
@@ -148,7 +148,7 @@ def state_change_7day_avg(states: DataFrame, state: str, start: DateLike, end: D
 
 
 def state_3day_totals(states: DataFrame) -> DataFrame:
-    """Per-state sums of running totals in fixed 3-day buckets (as the original does)."""
+    """Per-state sums of running totals in fixed 3-day buckets."""
     return (
         current_state_reports(states)
         .groupBy("state", time_bucket("date", 3).alias("day"))

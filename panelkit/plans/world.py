@@ -44,8 +44,7 @@ def country_trend(world: DataFrame) -> DataFrame:
 def world_today_yesterday(world: DataFrame) -> DataFrame:
     """Groups of equal (date, cases), each with its sum and the previous group's ``cases``.
 
-    This mirrors the original global rate-of-change query, which groups by date *and* case
-    count, so ``yesterday`` is usually another place's value on the same date.  Groups are
+    Rows are grouped by date *and* case count, so ``yesterday`` is usually another place's value on the same date.  Groups are
     ordered by (date, cases).  Instead of one window over every group (a single task), the
     previous group is found in two bounded steps: within a date by a window partitioned by
     date, and for a date's first group from the previous date's largest ``cases``, over a

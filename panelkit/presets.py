@@ -2,9 +2,8 @@
 
 Two kinds of presets live here:
 
-* ``ORIGINAL_*`` are the lists of the original COVID-19 analysis on the public US data
-  (county names as the case feed spells them).  They are kept verbatim, including the
-  ``Saulk`` spelling, which matches nothing in that feed.
+* Regions, watchlist, candidates and hot-spot states for the public US COVID-19 data (county names as the
+  case feed spells them).  The watchlist has ``Saulk`` for Sauk, which matches nothing in that feed.
 * ``SAMPLE`` holds parameters for the invented example feed described in the README.
   Jobs use them as defaults so that every job runs meaningfully out of the box; pass
   your own values for other data.
@@ -15,21 +14,28 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-# Original named regions: (state, county names) as in the original views.
-ORIGINAL_NORTHERN_CALIFORNIA = (
-    "California",
-    ("San Francisco", "Santa Clara", "Alameda", "Marin", "San Mateo", "Contra Costa"),
+
+@dataclass(frozen=True)
+class Region:
+    """A named region: a list of county names within one state."""
+
+    label: str
+    state: str
+    counties: tuple[str, ...]
+
+
+# Regions of the public US case data, for the region jobs.
+NORTHERN_CALIFORNIA = Region(
+    "Northern California", "California", ("San Francisco", "Santa Clara", "Alameda", "Marin", "San Mateo", "Contra Costa"),
 )
-ORIGINAL_SOUTHERN_CALIFORNIA = (
-    "California",
-    ("Los Angeles", "Ventura", "Orange", "San Bernardino", "Riverside"),
+SOUTHERN_CALIFORNIA = Region(
+    "Southern California", "California", ("Los Angeles", "Ventura", "Orange", "San Bernardino", "Riverside"),
 )
-ORIGINAL_NEW_YORK_CITY = (
-    "New York",
-    ("New York City", "Manhattan", "Bronx", "Brooklyn", "Queens", "Staten Island"),
+NEW_YORK_CITY = Region(
+    "New York City", "New York", ("New York City", "Manhattan", "Bronx", "Brooklyn", "Queens", "Staten Island"),
 )
-# Original battleground watchlist: (county, state) pairs.
-ORIGINAL_BATTLEGROUND_COUNTIES = (
+# Battleground watchlist: (county, state) pairs.
+BATTLEGROUND_COUNTIES = (
     ("Erie", "Pennsylvania"),
     ("Saulk", "Wisconsin"),
     ("Muskegon", "Michigan"),
@@ -41,20 +47,11 @@ ORIGINAL_BATTLEGROUND_COUNTIES = (
     ("Hillsborough", "New Hampshire"),
     ("Lincoln", "Maine"),
 )
-# Original election year and cohort candidates, as spelled in the published returns.
-ORIGINAL_ELECTION_YEAR = 2016
-ORIGINAL_CANDIDATES = ("Donald Trump", "Hillary Clinton")
-# Original hot-spot states of the death queries.
-ORIGINAL_HOTSPOT_STATES = ("Louisiana", "Georgia", "Michigan", "Florida")
-
-
-@dataclass(frozen=True)
-class Region:
-    """A named region: a list of county names within one state."""
-
-    label: str
-    state: str
-    counties: tuple[str, ...]
+# Election year and cohort candidates, as spelled in the published returns.
+US_ELECTION_YEAR = 2016
+US_CANDIDATES = ("Donald Trump", "Hillary Clinton")
+# Hot-spot states of the death queries.
+US_HOTSPOT_STATES = ("Louisiana", "Georgia", "Michigan", "Florida")
 
 
 @dataclass(frozen=True)

@@ -107,7 +107,10 @@ class BatchNumbers(DataSource):
 
 
 class _Numbers(DataSourceStreamReader):
-    """Reads the log's newest pointer by Arrow's file systems, as sources run in a process without a Spark session."""
+    """Reads the log's newest pointer by Arrow's file systems, as sources run in a process without a Spark session.
+
+    So a log that streams follow must lie in a store that Arrow knows, such as HDFS, S3 or a shared disk.
+    """
 
     def __init__(self, log: str):
         self.log = log

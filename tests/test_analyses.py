@@ -4,8 +4,8 @@ import datetime as dt
 
 import pytest
 
-from panelkit import schemas
-from panelkit.plans import cohorts, counties, crosstabs, world
+from panelkit import presets, schemas
+from panelkit.plans import cohorts, counties, crosstabs, regions, world
 from panelkit.sources.cleaning import typed_gdp
 
 D = dt.date
@@ -79,3 +79,10 @@ def test_cohorts_are_compared_by_the_day_they_first_had_as_many(spark):
         ("Bob", "Ann", 1): (3, 2, -1), ("Bob", "Ann", 2): (3, 2, 0), ("Bob", "Ann", 3): (5, 2, 1), ("Bob", "Ann", 4): (30, None, None),
     }
     assert {v[1:] for k, v in got.items() if k[1] == "Zoe"} == {(None, None)} and len(got) == 14
+
+
+def test_regions_of_the_us_data_take_their_own_counties_only(spark):
+    names = [("Marin", "California", 1), ("Orange", "California", 2), ("Orange", "New York", 4), ("Bronx", "New York", 8), ("Alameda", "California", 16)]
+    feed = spark.createDataFrame([(D(2020, 5, 1), c, s, 1, n, 0, LOADED) for c, s, n in names], schemas.COUNTIES)
+    for region, total in ((presets.NORTHERN_CALIFORNIA, 17), (presets.SOUTHERN_CALIFORNIA, 2), (presets.NEW_YORK_CITY, 8)):
+        assert [(r.region, r.total_cases) for r in regions.region_series(feed, region.label, region.state, region.counties).collect()] == [(region.label, total)]
