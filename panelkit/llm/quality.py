@@ -1,9 +1,10 @@
-"""Quality rules: repetition and length rules, and perplexity bands of a character n-gram model.
+"""Quality rules: repetition and length rules, and perplexity bands of an n-gram model of bytes.
 
-The model is an interpolated modified Kneser-Ney model of order 4 over 64 character classes.  Spark
-counts the n-grams of the whole corpus.  There are at most 64**4 of them whatever the corpus, so the model
-can be shared with every task: sorted n-gram codes with their log-probabilities, and dense tables for
-the lower orders.  A document is rejected when its perplexity lies outside its language's band, which is wider for
+The model is an interpolated modified Kneser-Ney model of order 4 over the bytes of UTF-8 text, all 256 of them.  Spark
+counts the n-grams.  What is shared with every task is a sorted array for each order: 4-byte codes of the
+n-grams seen with their probabilities.  These arrays follow the writing systems in the corpus, not the number of texts.
+The model shows what ordinary text looks like, so it learns from every text but those strewn with symbols; all are scored.
+A document is rejected when its perplexity lies outside its language's band, which is wider for
 short texts: their mean over few bytes varies more.
 """
 
@@ -13,7 +14,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from panelkit.llm.texts import per_text, read_table, return_memory
 from panelkit.session import new_scratch_folder
 
-ORDER, BITS = 4, 6
+ORDER = 4
+START = b"\n" * (ORDER - 1)  # what stands before a text
 BAND_WIDTH = 2.0  # interquartile ranges beyond the quartiles of log-perplexity, for a text of median length
 LEAST_SPREAD = 0.025  # texts of one language differ at least so much; uniform collections would reject every odd word otherwise
 NOISE_BYTES = 2000  # a text of this length varies as much by chance as texts differ from one another
@@ -31,33 +33,27 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
+WORDS_A_SYMBOL = 10
 COUNT_CHUNK = 2 << 20
 
 
-def _classes() -> np.ndarray:
-    """Class of each byte: letters, digits, space, line end, punctuation, symbols, 7 classes of non-ASCII bytes."""
-    table = np.full(256, 56, np.uint32)
-    table[0x80:] = 57 + np.arange(0x80) % 7
-    for i in range(26):
-        table[ord("a") + i], table[ord("A") + i] = i, 26 + i
-    table[ord("0") : ord("9") + 1] = 52
-    table[[0x09, 0x0B, 0x0C, 0x20]] = 53
-    table[[0x0A, 0x0D]] = 54
-    table[list(b".,;:!?'\"()-")] = 55
-    return table
+def codes(text: bytes) -> np.ndarray:
+    """The code of the n-gram that ends at each byte: its bytes as one number.  A text starts after line ends."""
+    c = np.frombuffer(START + text, np.uint8).astype(np.uint32)
+    return c[:-3] << 24 | c[1:-2] << 16 | c[2:-1] << 8 | c[3:]
 
 
-CLASSES = _classes()
+def symbols(text: bytes) -> int:
+    return len(text) - len(text.translate(None, SYMBOLS))
 
 
-def codes(text: bytes) -> np.ndarray:
-    """The code of the n-gram that ends at each byte; a text starts after line ends."""
-    c = np.concatenate((np.full(ORDER - 1, 54, np.uint32), CLASSES[np.frombuffer(text, np.uint8)]))
-    return c[:-3] << 18 | c[1:-2] << 12 | c[2:-1] << 6 | c[3:]
+def ordinary(text: bytes) -> bool:
+    """Whether a text has at most one symbol in ``WORDS_A_SYMBOL`` words, so that the model learns from it."""
+    return WORDS_A_SYMBOL * symbols(text) <= len(text.split())
 
 
 def ngram_counts(docs: DataFrame) -> DataFrame:
-    """``code``, ``n``: how often each n-gram stands in all texts, summed first within each task."""
+    """``code``, ``n``: how often each n-gram stands in all ordinary texts, summed first within each task."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return_memory()
@@ -75,7 +71,10 @@ def ngram_counts(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             for text in batch.column(0):
-                waiting.append(codes(text.as_py() or b""))
+                text = text.as_py() or b""
+                if not ordinary(text):
+                    continue
+                waiting.append(codes(text))
                 size += len(waiting[-1])
                 if size > COUNT_CHUNK:
                     add()
@@ -90,21 +89,80 @@ def ngram_counts(docs: DataFrame) -> DataFrame:
     return text.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
+class Places:
+    """Where each of a set of distinct codes stands: hash tables, each holding what found its slot taken in those before."""
+
+    def __init__(self, known: np.ndarray):
+        self.known, self.tables, left = known, [], np.arange(len(known), dtype=np.int32)
+        while len(left):
+            factor, shift = np.uint32(0x9E3779B1 + 0x3C6EF362 * len(self.tables) & 0xFFFFFFFF), np.uint32(29 - len(left).bit_length())
+            table, slot = np.zeros(1 << 32 - int(shift), np.int32), known[left] * factor >> shift
+            table[slot] = left
+            self.tables.append((factor, shift, table))
+            left = left[table[slot] != left]
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each wanted code, and which of them are unknown."""
+        at, missing = np.zeros(len(wanted), np.int32), np.arange(len(wanted))
+        for i, (factor, shift, table) in enumerate(self.tables):
+            if i == 0:
+                at = table[wanted * factor >> shift]
+                missing = np.flatnonzero(self.known[at] != wanted)
+            elif len(missing):
+                code = wanted[missing]
+                at[missing] = place = table[code * factor >> shift]
+                missing = missing[self.known[place] != code]
+        return at, missing
+
+
 @dataclass
-class KneserNey:
-    """Sorted codes of the n-grams seen with their log-probabilities; the rest follows from lower orders."""
+class Level:
+    """The n-grams of one order that were seen, and the weight of the next lower order after each of their contexts."""
 
     codes: np.ndarray
-    logs: np.ndarray
-    backoff: np.ndarray  # weight of the lower order after each context
-    lower: np.ndarray  # probability of each n-gram of the next lower order
+    probabilities: np.ndarray
+    contexts: np.ndarray
+    weights: np.ndarray
+
+    @cached_property
+    def places(self) -> tuple[Places, Places]:
+        return Places(self.codes), Places(self.contexts)
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "places"}  # built anew where the model is used
+
+
+@dataclass
+class KneserNey:
+    """The levels of all orders, the lowest first."""
+
+    levels: list[Level]
+
+    def probability(self, code: np.ndarray) -> np.ndarray:
+        """Probability of the last byte of each n-gram after the bytes before it.
+
+        An n-gram that was not seen has that of its shorter end, by the weight of its context.
+        """
+        if not self.levels:
+            return np.full(len(code), 1 / 256, np.float32)
+        level, lower = self.levels[-1], KneserNey(self.levels[:-1])
+        grams, contexts = level.places
+        at, missing = grams.find(code)
+        found = level.probabilities[at] if len(level.codes) else np.empty(len(code), np.float32)
+        if len(missing):
+            rest = code[missing]
+            weight = np.ones(len(rest), np.float32)
+            if len(level.contexts):
+                at, unknown = contexts.find(rest >> 8)
+                weight = level.weights[at]
+                weight[unknown] = 1
+            found[missing] = weight * lower.probability(_end(rest, len(lower.levels)))
+        return found
+
 
-    def table(self) -> np.ndarray:
-        """Log-probability of every n-gram, by its code."""
-        table = self.backoff.reshape(1 << BITS, -1, 1) * self.lower.reshape(1, -1, 1 << BITS)
-        table = np.log(table, out=table).reshape(-1)
-        table[self.codes] = self.logs
-        return table
+def _end(code: np.ndarray, order: int) -> np.ndarray:
+    """The last ``order`` bytes of n-grams."""
+    return code & np.uint32((1 << 8 * order) - 1)
 
 
 def _discounts(counts: np.ndarray) -> np.ndarray:
@@ -118,39 +176,31 @@ def _discounts(counts: np.ndarray) -> np.ndarray:
 def kneser_ney(code: np.ndarray, n: np.ndarray) -> KneserNey:
     """Estimate the model from the counts of the n-grams of the highest order, codes ascending.
 
-    Lower orders count the distinct characters before an n-gram.  Without any count, every character is equally likely.
+    Lower orders count the distinct bytes before an n-gram.  Without any count, every byte is equally likely.
     """
-    levels = [(code, n)]
+    counted = [(code.astype(np.uint32), n)]
     for order in range(ORDER - 1, 0, -1):
-        shorter, before = np.unique(levels[-1][0] & (1 << BITS * order) - 1, return_counts=True)
-        levels.append((shorter, before))
-    lower = np.full(1 << BITS, 1 / (1 << BITS))
-    for order, (gram, count) in enumerate(reversed(levels), 1):
+        counted.append(np.unique(_end(counted[-1][0], order), return_counts=True))
+    model = KneserNey([])
+    for order, (gram, count) in enumerate(reversed(counted)):
         discount = _discounts(count)[np.minimum(count, 3)]
-        context, contexts = gram >> BITS, 1 << BITS * (order - 1)
-        total = np.bincount(context, count, contexts)
-        weight = np.ones(contexts)
-        np.divide(np.bincount(context, discount, contexts), total, out=weight, where=total > 0)
-        seen = (count - discount) / total[context] + weight[context] * lower[gram & (1 << BITS * max(order - 1, 1)) - 1]
-        if order == ORDER:
-            return KneserNey(gram.astype(np.uint32), np.log(seen).astype(np.float32), weight.astype(np.float32), lower.astype(np.float32))
-        shape = (1 << BITS, -1, 1) if order > 1 else (1, 1)
-        tail = lower.reshape(1, -1, 1 << BITS) if order > 1 else lower.reshape(1, -1)
-        full = (weight.reshape(shape) * tail).reshape(-1)
-        full[gram] = seen
-        lower = full
-    raise AssertionError("unreachable")
+        context, first, place = np.unique(gram >> 8, return_index=True, return_inverse=True)
+        total = np.add.reduceat(count, first) if len(first) else np.zeros(0)
+        weight = np.add.reduceat(discount, first) / total if len(first) else np.zeros(0)
+        seen = (count - discount) / total[place] + weight[place] * model.probability(_end(gram, order))
+        model = KneserNey([*model.levels, Level(gram, seen.astype(np.float32), context, weight.astype(np.float32))])
+    return model
 
 
 def train(docs: DataFrame) -> KneserNey:
-    """The model of all texts.  At most 64**4 counts reach the Spark driver."""
+    """The model of all ordinary texts.  One count for each distinct n-gram reaches the Spark driver."""
     counts = ngram_counts(docs).orderBy("code").toArrow()
     return kneser_ney(counts["code"].to_numpy(), counts["n"].to_numpy())
 
 
-def log_perplexity(table: np.ndarray, text: bytes) -> float | None:
+def log_perplexity(model: KneserNey, text: bytes) -> float | None:
     """Mean negative log-probability of a byte; None for an empty text."""
-    return float(-table[codes(text)].mean(dtype=np.float64)) if text else None
+    return float(-np.log(model.probability(codes(text))).mean(dtype=np.float64)) if text else None
 
 
 def language_bands(docs: DataFrame, model: KneserNey) -> DataFrame:
@@ -162,8 +212,8 @@ def language_bands(docs: DataFrame, model: KneserNey) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():
-        table = shared.value.table()
-        return lambda text: (log_perplexity(table, text),)
+        model = shared.value
+        return lambda text: (log_perplexity(model, text),)
 
     score = per_text(make, "score double")("text")["score"].alias("score")
     scores = docs.select("lang", F.octet_length("text").alias("size"), score).filter("score is not null")
@@ -216,15 +266,15 @@ def judge(docs: DataFrame, result: str = "quality") -> DataFrame:
 
 
 def _judge(shared):
-    table = shared.value.table()
+    model = shared.value
 
     def one(text: bytes, middle: float | None, width: float | None) -> tuple:
         words = text.split()
         repeated = repeated_words(words)
         failed = len(words) < MIN_WORDS or 100 * repeated > MAX_REPEAT_PERCENT * len(words)
-        score = log_perplexity(table, text)
+        score = log_perplexity(model, text)
         return (
-            len(words), len(b"".join(words).decode()), len(text) - len(text.translate(None, SYMBOLS)),
+            len(words), len(b"".join(words).decode()), symbols(text),
             duplicate_lines(text), repeated, failed, score, not failed and abs(score - middle) <= width * math.sqrt(1 + NOISE_BYTES / len(text)),
         )
 

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from panelkit.llm.quality import CLASSES, codes, judge, kneser_ney, log_perplexity, repeated_words, train
+from panelkit.llm.quality import codes, judge, kneser_ney, log_perplexity, repeated_words, train
 
 
 def test_measures_and_bands(documents, odd_texts):
@@ -66,15 +66,37 @@ def test_repeated_words_equal_brute_force():
 @pytest.mark.parametrize("texts", [["the cat sat on the mat", "the dog sat on the log", "Ça va"], [""]])
 def test_probabilities_sum_to_one(documents, texts):
     model = train(documents(list(enumerate(texts))))
-    table = np.exp(model.table().astype(float)).reshape(-1, 64)
-    assert np.allclose(table.sum(axis=1), 1, atol=1e-3)
     counts = Counter(c for t in texts for c in codes(t.encode()).tolist())
-    assert sorted(counts) == model.codes.tolist()
+    assert sorted(counts) == model.levels[-1].codes.tolist()
+    contexts = np.array([0, 0xFFFFFF, 0x0A0A0A, *(c >> 8 for c in counts), *(c & 0xFFFFFF for c in counts)], np.uint32)
+    following = (contexts[:, None] << 8 | np.arange(256, dtype=np.uint32)).reshape(-1)
+    assert np.allclose(model.probability(following).astype(float).reshape(-1, 256).sum(axis=1), 1, atol=1e-3)
 
 
 def test_perplexity_is_the_mean_over_bytes():
     grams = np.array(sorted(set(codes(b"abc abd").tolist())))
-    table = kneser_ney(grams, np.ones(len(grams), np.int64)).table()
-    c = [54, 54, 54, *CLASSES[list(b"abd")].tolist()]
-    by_hand = [table[(c[i] << 18) + (c[i + 1] << 12) + (c[i + 2] << 6) + c[i + 3]] for i in range(3)]
-    assert math.isclose(log_perplexity(table, b"abd"), -sum(map(float, by_hand)) / 3, rel_tol=1e-6)
+    model = kneser_ney(grams, np.ones(len(grams), np.int64))
+    c = [*b"\n\n\nabd"]
+    by_hand = model.probability(np.array([(c[i] << 24) + (c[i + 1] << 16) + (c[i + 2] << 8) + c[i + 3] for i in range(3)], np.uint32))
+    assert math.isclose(log_perplexity(model, b"abd"), -sum(math.log(p) for p in by_hand) / 3, rel_tol=1e-6)
+
+
+def test_every_byte_is_its_own_symbol(documents):
+    """Texts that differ in one digit, punctuation mark or non-ASCII letter only; the model has seen the first of each pair."""
+    model = train(documents([(i, "it cost 11 euros, not more. é", "en") for i in range(20)]))
+    seen = log_perplexity(model, "it cost 11 euros, not more. é".encode())
+    for other in ("it cost 17 euros, not more. é", "it cost 11 euros; not more. é", "it cost 11 euros, not more. è"):
+        assert log_perplexity(model, other.encode()) > seen + 0.05
+
+
+def test_junk_with_many_symbols_stays_out_of_the_model(documents):
+    """All texts are made up.  Some are junk of ordinary words and changing symbols."""
+    rng = random.Random(7)
+
+    def words(n):
+        return ["".join(rng.choices(("ta", "ri", "mo", "len", "sku", "dor", "pia"), k=rng.randrange(1, 4))) for _ in range(n)]
+
+    rows = [(i, " ".join(words(200)), "en") for i in range(200)]
+    junk = [(1000 + i, " ".join(w + 3 * rng.choice("#*$%&") for w in words(200)), "fr" if i % 2 else "en") for i in range(40)]
+    kept = {r.doc_id for r in judge(documents([*rows, *junk, *((5000 + i, t, "fr") for i, t, _ in rows)])).filter("quality.kept").collect()}
+    assert kept == {i for i, *_ in rows} | {5000 + i for i, *_ in rows}
