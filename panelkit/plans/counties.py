@@ -122,7 +122,15 @@ def approx_reporting_counties(counties: DataFrame, relative_error: float = 0.01)
 
 def states_from_counties(counties: DataFrame) -> DataFrame:
     """Daily per-state totals of current county reports (Unknown and city rows included)."""
-    return current_county_reports(counties).groupBy("state", F.col("date").alias("day")).agg(
+    return state_totals(current_county_reports(counties))
+
+
+def state_totals(current: DataFrame) -> DataFrame:
+    """Daily per-state totals of reports that are current already, such as those of a stored county table.
+
+    They are summed within each task first, so only totals are shuffled.
+    """
+    return current.groupBy("state", F.col("date").alias("day")).agg(
         F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths")
     )
 

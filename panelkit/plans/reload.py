@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelkit import schemas
 from panelkit.operators.current import current_county_reports, current_state_reports
-from panelkit.plans.counties import states_from_counties
+from panelkit.plans.counties import state_totals
 from panelkit.plans.tables import define_county_views
 from panelkit.sources import tables, versions
 from panelkit.sources.cleaning import typed_elections, typed_gdp
@@ -32,7 +32,7 @@ TABLES: dict[str, tuple[str, Callable[[DataFrame], DataFrame], object, str | Non
     "gdp": ("gdp", typed_gdp, schemas.GDP, None),
     "employment": ("employment", DataFrame.distinct, schemas.EMPLOYMENT, None),
     "population": ("population", lambda rows: rows, schemas.POPULATION, None),
-    "state_rollup": ("counties", states_from_counties, schemas.STATE_ROLLUP, "day"),
+    "state_rollup": ("counties", state_totals, schemas.STATE_ROLLUP, "day"),
 }
 
 
@@ -66,7 +66,7 @@ def reload_all(spark: SparkSession, folder: str, root: str, regions: Sequence =
     number, _ = versions.latest(spark, root)
     feeds = {feed: read_parquet(spark, feed_path(folder, feed), schemas.FEEDS[feed], strict=True) for feed in {t[0] for t in TABLES.values()}}
     for name, (feed, prepare, _, date) in TABLES.items():
-        source = _read(spark, root, release, "counties") if name == "state_rollup" else feeds[feed]  # current reports give the same rollup
+        source = _read(spark, root, release, "counties") if name == "state_rollup" else feeds[feed]  # its reports are current
         rows = prepare(source)
         tables.write_parquet(rows.hint("rebalance", date) if date else rows, f"{root}/{release}/{name}", [date] if date else [])
     report = reduce(DataFrame.unionAll, (_report(name, feeds[t[0]], _read(spark, root, release, name)) for name, t in TABLES.items()))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from panelkit import schemas
 from panelkit.operators.current import as_known_at, current_county_reports, current_state_reports
-from panelkit.plans.counties import states_from_counties
+from panelkit.plans.counties import state_totals, states_from_counties
 from panelkit.plans.elections import counties_won_by
 from panelkit.plans.regions import region_trend_by_fips, watchlist_trend
 from panelkit.presets import Region
@@ -67,7 +67,7 @@ def store_county_table(spark: SparkSession, arrivals: DataFrame, store: str,
     stored = read_stored(spark, store, schemas.COUNTIES)
     define_county_views(stored, regions, watchlist, cohorts, elections)
     if rollup_store:
-        materialize_state_rollup(spark, stored, rollup_store)
+        store_state_rollup(state_totals(stored), rollup_store)
     return stored
 
 
@@ -222,8 +222,14 @@ def read_rollup(spark: SparkSession, path: str) -> DataFrame:
 
 def materialize_state_rollup(spark: SparkSession, counties: DataFrame, store: str,
                              name: str = "state_rollup") -> DataFrame:
-    """Store the daily per-state rollup of current county reports, split by day, as ``name``."""
-    versions.commit(_laid_out_by_date(states_from_counties(counties), "day", "state"), store, "day")
+    """Store the daily per-state rollup of the current ones of all county reports, split by day, as ``name``."""
+    return store_state_rollup(states_from_counties(counties), store, name)
+
+
+def store_state_rollup(rollup: DataFrame, store: str, name: str = "state_rollup") -> DataFrame:
+    """Store daily per-state totals, split by day, as ``name``."""
+    spark = rollup.sparkSession
+    versions.commit(_laid_out_by_date(rollup, "day", "state"), store, "day")
     read_rollup(spark, store).createOrReplaceTempView(name)
     return spark.table(name)
 
