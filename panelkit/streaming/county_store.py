@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelkit import schemas
-from panelkit.plans.counties import states_from_counties
+from panelkit.plans.counties import state_totals
 from panelkit.plans.tables import merge_county_reports, read_rollup
 from panelkit.session import scratch_root
 from panelkit.sources import arrivals, tables, versions
@@ -58,7 +58,7 @@ class CountyStore:
 
 def refresh_rollup(spark: SparkSession, store: CountyStore, dates: list[dt.date]) -> None:
     """Rewrite the rollup days the batch touched from the refreshed current table."""
-    rollup = states_from_counties(store.read_current(spark, dates)).hint("rebalance", "day")
+    rollup = state_totals(store.read_current(spark, dates)).hint("rebalance", "day")
     versions.commit(rollup, store.rollup, "day", dates)
 
 
@@ -117,19 +117,17 @@ def start_county_stream(
     store_root: str,
     checkpoint: str,
     outputs: tuple[str, ...] = ("rollup",),
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the streaming query that keeps ``outputs`` ("rollup", "increments") current from a folder of files.
 
     ``available_now`` processes every file present and stops (a scheduled run); otherwise
-    the query keeps polling the source folder.
+    the query keeps polling the source folder.  All files present make one micro-batch, as each one rewrites the dates it
+    touches: many small ones would write the same dates again and again.  ``files_per_batch`` limits it where that is wanted.
     """
-    stream = (
-        spark.readStream.schema(schemas.COUNTIES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+    reader = spark.readStream.schema(schemas.COUNTIES)
+    stream = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(source)
     return _start(stream, lambda batch: batch, store_root, checkpoint, outputs, available_now)
 
 

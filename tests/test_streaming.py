@@ -83,3 +83,13 @@ def test_a_restarted_stream_goes_on_where_it_stopped(spark, scratch, batches):
         start_county_stream(spark, source, f"{scratch}/store", f"{scratch}/progress", BOTH).awaitTermination()
         seen = batch if seen is None else seen.union(batch)
     check(spark, CountyStore(f"{scratch}/store"), seen)
+
+
+def test_all_files_present_make_one_micro_batch(spark, scratch, batches):
+    """Many small files of one delivery must not rewrite its dates again and again."""
+    for batch in batches:
+        batch.repartition(3).write.mode("append").parquet(f"{scratch}/source")
+    start_county_stream(spark, f"{scratch}/source", f"{scratch}/store", f"{scratch}/progress", BOTH).awaitTermination()
+    store = CountyStore(f"{scratch}/store")
+    assert [versions.latest(spark, table)[0] for table in (store.current, store.rollup, store.increments)] == [1, 1, 1]
+    check(spark, store, batches[0].union(batches[1]).union(batches[2]))
