@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelkit import schemas
+from panelkit.operators.series import with_increments
 from panelkit.plans.counties import state_totals
 from panelkit.plans.tables import merge_county_reports, read_rollup
 from panelkit.session import scratch_root
@@ -85,20 +86,18 @@ def touched_reports(spark: SparkSession, store: CountyStore, batch: DataFrame) -
 
 
 def refresh_increments(spark: SparkSession, store: CountyStore, batch: DataFrame) -> list[dt.date]:
-    """Recompute the increments that a batch changes, and rewrite their dates; return these dates.
+    """Rewrite the dates on which a batch changes an increment; return these dates.
 
-    Only the partitions of the reports concerned and of their predecessors are read.
+    Besides them, only the dates of the reports before theirs are read.  So each report read stands behind its true predecessor,
+    and one pass over the counties' series gives all increments of these dates.
     """
-    touched = touched_reports(spark, store, batch).checkpoint()
-    dates = tables.touched_dates(touched)
-    needed = tables.touched_dates(touched.select("date").union(touched.select("previous")))
-    reports = store.read_current(spark, needed)
-    before = reports.select(*COUNTY, F.col("date").alias("previous"), F.col("cases").alias("_cases"), F.col("deaths").alias("_deaths"))
-    fresh = touched.join(reports, [*COUNTY, "date"]).join(before, [*COUNTY, "previous"], "left").select(
-        "date", *COUNTY, "fips", (F.col("cases") - F.col("_cases")).alias("new_cases"), (F.col("deaths") - F.col("_deaths")).alias("new_deaths")
-    )
-    kept = store.read_increments(spark, dates).join(touched, [*COUNTY, "date"], "left_anti")
-    versions.commit(kept.unionByName(fresh).hint("rebalance", "date"), store.increments, "date", dates)
+    dates = tables.touched_dates(touched_reports(spark, store, batch))
+    index = versions.read_version(spark, store.report_dates, schemas.REPORT_DATES, "bucket")
+    steps = F.transform("dates", lambda date, i: F.struct(date.alias("date"), F.when(i > 0, F.get("dates", i - 1)).alias("previous")))
+    before = tables.touched_dates(index.select(F.inline(steps)).filter(tables.on_dates("date", dates)), "previous")
+    reports = store.read_current(spark, sorted({*dates, *before})).select("date", *COUNTY, "fips", "cases", "deaths")
+    fresh = with_increments(reports, {"new_cases": "cases", "new_deaths": "deaths"}, COUNTY).filter(tables.on_dates("date", dates))
+    versions.commit(fresh.drop("cases", "deaths").hint("rebalance", "date"), store.increments, "date", dates)
     return dates
 
 

@@ -93,3 +93,17 @@ def test_all_files_present_make_one_micro_batch(spark, scratch, batches):
     store = CountyStore(f"{scratch}/store")
     assert [versions.latest(spark, table)[0] for table in (store.current, store.rollup, store.increments)] == [1, 1, 1]
     check(spark, store, batches[0].union(batches[1]).union(batches[2]))
+
+
+def test_a_batch_finds_predecessors_without_joining_reports(spark, scratch, batches, monkeypatch):
+    """One pass over the series gives the increments, so no table of reports is shuffled once for each side of a join."""
+    store, plans, commit = CountyStore(scratch), {}, versions.commit
+
+    def noted(df, folder, *rest, **named):
+        plans[folder] = df._jdf.queryExecution().executedPlan().toString()
+        return commit(df, folder, *rest, **named)
+
+    monkeypatch.setattr(versions, "commit", noted)
+    absorb(spark, store, batches[0], BOTH)
+    absorb(spark, store, batches[1], BOTH)
+    assert "Window" in plans[store.increments] and "Join" not in plans[store.increments]
