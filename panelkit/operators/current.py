@@ -13,6 +13,8 @@ The result does not depend on input order and is idempotent.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +42,15 @@ def latest_reports(
     )
 
 
+def last_of_each(reports: str, *fields: str) -> Column:
+    """Of a sorted array column, the last element of each run with equal ``fields`` (NULL equal to NULL)."""
+    def ends(report: Column, i: Column) -> Column:
+        after = F.get(reports, i + 1)
+        return reduce(or_, (~after[f].eqNullSafe(report[f]) for f in fields), i + 1 == F.size(reports))
+
+    return F.filter(reports, ends)
+
+
 def current_county_reports(counties: DataFrame) -> DataFrame:
     """Current county reports: one row per (date, state, county), names compared exactly."""
     return latest_reports(counties, ["date", "state", "county"],

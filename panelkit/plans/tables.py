@@ -63,7 +63,13 @@ def store_county_table(spark: SparkSession, arrivals: DataFrame, store: str,
     Then the named region views (``region_<label>``), the watchlist view, the cohort views
     (``counties_won_by_<label>``) and the state rollup are rebuilt over the new table.
     """
-    versions.commit(_laid_out_by_date(current_county_reports(arrivals), "date", "county"), store, "date")
+    return _store_counties(spark, _laid_out_by_date(current_county_reports(arrivals), "date", "county"), store, regions, watchlist, cohorts, elections, rollup_store)
+
+
+def _store_counties(spark: SparkSession, current: DataFrame, store: str, regions: Sequence[Region] = (), watchlist: Sequence[tuple[str, str]] = (),
+                    cohorts: Sequence[tuple[str, str, int]] = (), elections: DataFrame | None = None, rollup_store: str | None = None) -> DataFrame:
+    """Store current reports that are laid out by date, and rebuild the views and the state rollup over them."""
+    versions.commit(current, store, "date")
     stored = read_stored(spark, store, schemas.COUNTIES)
     define_county_views(stored, regions, watchlist, cohorts, elections)
     if rollup_store:
@@ -163,11 +169,11 @@ def import_case_csvs(spark: SparkSession, root: str, counties: Sequence[tuple[dt
         ("counties", counties, schemas.COUNTIES, ["date", "state", "county"]), ("states", states, schemas.STATES, ["date", "state"]),
     ):
         feed = f"{root}/{name}_feed"
-        for taken_at, path in sorted(files):
-            snapshots.import_snapshot(spark, path, taken_at, feed, schema, keys)
-        arrivals[name] = snapshots.read_arrivals(spark, feed, schema)
+        arrivals[name] = snapshots.import_snapshots(spark, files, feed, schema, keys)
     if counties:
-        store_county_table(spark, arrivals["counties"], f"{root}/counties", **views)
+        # A snapshot adds a key once at most, so arrivals need not be combined before they are dealt; one shuffle serves both steps.
+        dealt = arrivals["counties"].repartitionByRange("date", "state", "county")
+        _store_counties(spark, current_county_reports(dealt).sortWithinPartitions("date", "county"), f"{root}/counties", **views)
     if states:
         store_state_table(spark, arrivals["states"], f"{root}/states")
     if world:

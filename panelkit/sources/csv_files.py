@@ -25,9 +25,12 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a new CSV folder; an existing folder is an error, never appended to."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, compression: str | None = None) -> None:
+    """Write ``df`` as a new CSV folder; an existing folder is an error, never appended to.
+
+    :func:`read_csv` also reads files with a ``compression`` such as ``gzip``.
+    """
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path, compression=compression)
 
 
 # When reading, an unquoted empty field is NULL and a quoted one (``""``) is empty text.

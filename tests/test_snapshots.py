@@ -67,6 +67,49 @@ def test_a_malformed_row_rejects_its_file(spark, scratch, files, row):
     assert sorted(snapshots.read_arrivals(spark, feed, schemas.COUNTIES).collect(), key=str) == before
 
 
+def test_files_before_a_malformed_one_are_kept(spark, scratch, files):
+    with open(f"{scratch}/bad.csv", "w", encoding="utf-8") as out:
+        out.write(HEADER + "2020-04-01,Yuma,Arizona,4027,many,0\n")  # made up: a count that is no number
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE|malformed"):
+        snapshots.import_snapshots(spark, [*files[:2], (T3, f"{scratch}/bad.csv")], f"{scratch}/feed", schemas.COUNTIES, KEYS)
+    kept = snapshots.read_arrivals(spark, f"{scratch}/feed", schemas.COUNTIES).collect()
+    assert sorted(r.loaded_at.astimezone(UTC).day for r in kept) == [1, 1, 1, 2, 2, 2]
+
+
+def test_two_files_of_one_time_must_agree(spark, scratch, files):
+    again, other = (T1, files[0][1]), (T1, files[1][1])
+    feed = snapshots.import_snapshots(spark, [files[0], again], f"{scratch}/same", schemas.COUNTIES, KEYS)
+    assert feed.count() == 3
+    with pytest.raises(ValueError, match="already holds"):
+        snapshots.import_snapshots(spark, [again, other], f"{scratch}/differs", schemas.COUNTIES, KEYS)
+
+
+def test_repeated_and_missing_keys_in_compressed_files(spark, scratch):
+    """A key that stands in a file twice counts once, with its largest values; one without names or date is a key like others."""
+    day, none = D(2020, 4, 1), (None, None, None, None, 1, None)
+    loads = [[(day, "a", "S", 1, 5, None), (day, "a", "S", 1, 5, 2), (day, "a", "S", 1, 4, 9), none, none],
+             [(day, "a", "S", 1, 5, 2), none], [(day, "a", "S", None, 5, 2), (day, None, "S", 1, 1, 1)]]
+    for i, rows in enumerate(loads):
+        csv_files.write_csv(spark.createDataFrame(rows, COLUMNS), f"{scratch}/file{i}", compression="gzip")
+    times = [(t, f"{scratch}/file{i}") for i, t in enumerate((T1, T2, T3))]
+    feed = snapshots.import_snapshots(spark, times, f"{scratch}/feed", schemas.COUNTIES, KEYS)
+    found = sorted((r.loaded_at.astimezone(UTC).day, *r[:-1]) for r in feed.filter("date is not null").collect() if r.county)
+    assert found == [(1, day, "a", "S", 1, 5, 2), (3, day, "a", "S", None, 5, 2)]
+    assert [tuple(r)[:-1] for r in feed.filter("date is null").collect()] == [none] and feed.count() == 4
+
+
+def test_an_import_shuffles_each_report_once_for_the_feed_and_once_for_the_table(spark, scratch, files, monkeypatch):
+    plans, commit = [], versions.commit
+
+    def noted(df, folder, *rest, **named):
+        plans.append((folder.rsplit("/", 1)[1], df._jdf.queryExecution().executedPlan().toString().count("Exchange ")))
+        return commit(df, folder, *rest, **named)
+
+    monkeypatch.setattr(versions, "commit", noted)
+    plan.import_case_csvs(spark, f"{scratch}/root", files)
+    assert plans == [("counties_feed", 1), ("counties", 1)]
+
+
 def test_the_stored_tables_follow_the_files(spark, scratch, files):
     state = spark.createDataFrame([(D(2020, 4, 1), "Texas", 48, 9, None)], "date date, state string, fips bigint, cases bigint, deaths bigint")
     world = spark.createDataFrame([(D(2020, 4, 1), "A", None, 1.5, -2.0, 3, None, 0)], schemas.WORLD)
